@@ -60,3 +60,18 @@ def vehicle_violation_summary(reports: DataFrame) -> DataFrame:
         F.max("spd").alias("max_spd"),
         F.max("avg_spd").alias("max_avg_spd"),
     )
+
+
+def _summary_over_reports() -> str:
+    from roadwatch.operators.fines import SPEED_FINES_SQL
+    from roadwatch.operators.stops import ACCIDENTS_SQL
+    from roadwatch.operators.trips import AVG_SPEED_FINES_SQL
+
+    return (
+        f"WITH speed_fines AS ({SPEED_FINES_SQL}), avg_speed_fines AS ({AVG_SPEED_FINES_SQL}), "
+        f"accidents AS ({ACCIDENTS_SQL})\nSELECT * FROM ({VEHICLE_VIOLATION_SUMMARY_SQL}) v"
+    )
+
+
+# Per-vehicle totals stated in SQL over the ``position_reports`` view alone.
+VEHICLE_VIOLATION_SUMMARY_FROM_REPORTS_SQL = _summary_over_reports()

@@ -127,3 +127,62 @@ def late_zone_reports(
     return late.select(
         "line_id", "file_name", "time", "vid", "xway", "dir", "seg", F.col("watermark").cast("int").alias("watermark")
     )
+
+
+# The parsed form of ``report_lines``, stated in SQL: validity and the eight values.
+PARSED_REPORT_LINES_SQL = """
+SELECT line_id, file_name, line_no, line,
+       COALESCE(regexp_matches(line, '^[+-]?[0-9]+(,[+-]?[0-9]+){7}(,|$)'), FALSE)
+         AND TRY_CAST(split_part(line, ',', 1) AS INTEGER) IS NOT NULL
+         AND TRY_CAST(split_part(line, ',', 2) AS INTEGER) IS NOT NULL
+         AND TRY_CAST(split_part(line, ',', 3) AS INTEGER) IS NOT NULL
+         AND TRY_CAST(split_part(line, ',', 4) AS INTEGER) IS NOT NULL
+         AND TRY_CAST(split_part(line, ',', 5) AS INTEGER) IS NOT NULL
+         AND TRY_CAST(split_part(line, ',', 6) AS INTEGER) IS NOT NULL
+         AND TRY_CAST(split_part(line, ',', 7) AS INTEGER) IS NOT NULL
+         AND TRY_CAST(split_part(line, ',', 8) AS INTEGER) IS NOT NULL AS valid,
+       TRY_CAST(split_part(line, ',', 1) AS INTEGER) AS time,
+       TRY_CAST(split_part(line, ',', 2) AS INTEGER) AS vid,
+       TRY_CAST(split_part(line, ',', 3) AS INTEGER) AS spd,
+       TRY_CAST(split_part(line, ',', 4) AS INTEGER) AS xway,
+       TRY_CAST(split_part(line, ',', 5) AS INTEGER) AS lane,
+       TRY_CAST(split_part(line, ',', 6) AS INTEGER) AS dir,
+       TRY_CAST(split_part(line, ',', 7) AS INTEGER) AS seg,
+       TRY_CAST(split_part(line, ',', 8) AS INTEGER) AS pos
+FROM report_lines
+"""
+
+# Valid lines with their parsed values, in SQL.
+CLEAN_REPORT_LINES_SQL = f"""
+SELECT line_id, file_name, line_no, time, vid, spd, xway, lane, dir, seg, pos
+FROM ({PARSED_REPORT_LINES_SQL}) p WHERE valid
+"""
+
+# Lines the strict parser rejects, in SQL.
+QUARANTINE_REPORT_LINES_SQL = f"""
+SELECT line_id, file_name, line_no, line FROM ({PARSED_REPORT_LINES_SQL}) p WHERE NOT valid
+"""
+
+# Per-file monitoring counts, in SQL.
+REPORT_FILE_SUMMARY_SQL = f"""
+SELECT file_name, COUNT(*) AS lines,
+       COUNT(*) FILTER (WHERE valid) AS valid_lines, COUNT(*) FILTER (WHERE NOT valid) AS invalid_lines,
+       MIN(time) FILTER (WHERE valid) AS first_time, MAX(time) FILTER (WHERE valid) AS last_time,
+       COUNT(DISTINCT vid) FILTER (WHERE valid) AS vehicles
+FROM ({PARSED_REPORT_LINES_SQL}) p GROUP BY file_name
+"""
+
+# Zone lines a slot-by-slot stream would drop as late, in SQL.
+LATE_ZONE_REPORTS_SQL = f"""
+WITH z AS (
+  SELECT *, CAST(NULLIF(regexp_extract(file_name, '([0-9]{{4}})-node', 1), '') AS INTEGER) AS slot
+  FROM ({CLEAN_REPORT_LINES_SQL}) c WHERE seg BETWEEN 52 AND 56
+), s AS (
+  SELECT slot, MAX(time) AS slot_max FROM z WHERE slot IS NOT NULL GROUP BY slot
+), m AS (
+  SELECT a.slot, MAX(b.slot_max) AS watermark FROM s a JOIN s b ON b.slot < a.slot GROUP BY a.slot
+)
+SELECT z.line_id, z.file_name, z.time, z.vid, z.xway, z.dir, z.seg, m.watermark
+FROM z JOIN m ON z.slot = m.slot
+WHERE CAST(z.time AS BIGINT) + 1001 <= m.watermark
+"""
