@@ -60,22 +60,31 @@ def accidents(reports: DataFrame, stop_reports: int = STOP_REPORTS) -> DataFrame
     stopped = reports.where(F.col("spd") == 0).select(*SPOT, "time")
     per_second = stopped.groupBy(*SPOT, "time").agg(F.count(F.lit(1)).alias("c"))
     w = Window.partitionBy(*SPOT).orderBy("time")
-    earlier = F.concat(
-        *[_repeat(F.lag("time", j).over(w), F.lag("c", j).over(w), k) for j in range(k, 0, -1)]
-    ) if k > 0 else F.array().cast("array<int>")
+    if k > 0:
+        lags = [(F.lag("time", j).over(w), F.lag("c", j).over(w)) for j in range(k, 0, -1)]
+        earlier = F.concat(*[_repeat(t, c, k) for t, c in lags])
+    else:
+        earlier = F.array().cast("array<int>")
     ranked = per_second.select(*SPOT, "time", "c", earlier.alias("_earlier"))
-    # Keep the last k earlier standstill times, oldest first.
-    prev = F.slice(F.col("_earlier"), F.greatest(F.size("_earlier") - F.lit(k - 1), F.lit(1)), max(k, 1))
-    ranked = ranked.select(*SPOT, "time", "c", (prev if k > 0 else F.col("_earlier")).alias("prev"))
-    n_prev = F.least(F.size("prev"), F.size("prev") + F.col("c") - F.lit(k))
-    from_earlier = ranked.where(n_prev > 0).select(
-        F.explode(F.slice("prev", 1, n_prev.cast("int"))).alias("time1"), F.col("time").alias("time2"), *SPOT
+    # The last k earlier standstill times, oldest first.
+    if k > 0:
+        ranked = ranked.withColumn(
+            "prev", F.slice(F.col("_earlier"), F.greatest(F.size("_earlier") - F.lit(k - 1), F.lit(1)), k)
+        )
+    else:
+        ranked = ranked.withColumn("prev", F.col("_earlier"))
+    n_prev = F.greatest(F.least(F.size("prev"), F.size("prev") + F.col("c") - F.lit(k)), F.lit(0))
+    # One part per earlier time paired with this second (one row each), and one part for this
+    # second paired with itself, repeated c - k times.
+    from_earlier = F.transform(
+        F.slice("prev", 1, n_prev.cast("int")), lambda t: F.struct(t.alias("time1"), F.lit(1).cast("bigint").alias("n"))
     )
-    same_second = ranked.where(F.col("c") > k).select(
-        F.col("time").alias("time1"), F.col("time").alias("time2"), *SPOT, (F.col("c") - F.lit(k)).alias("_n")
-    )
-    cols = ["time1", "time2", *SPOT]
-    return from_earlier.unionByName(repeat_rows(same_second, "_n", cols)).select(*cols)
+    same = F.when(
+        F.col("c") > k, F.array(F.struct(F.col("time").alias("time1"), (F.col("c") - F.lit(k)).cast("bigint").alias("n")))
+    ).otherwise(F.array().cast("array<struct<time1:int,n:bigint>>"))
+    parts = ranked.select(*SPOT, F.col("time").alias("time2"), F.explode(F.concat(from_earlier, same)).alias("p"))
+    parts = parts.select("p.time1", "time2", *SPOT, "p.n")
+    return repeat_rows(parts, "n", ["time1", "time2", *SPOT])
 
 
 def accident_sites(reports: DataFrame, stop_reports: int = STOP_REPORTS) -> DataFrame:
