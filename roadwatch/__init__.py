@@ -20,6 +20,7 @@ from roadwatch.operators.trips import (
     avg_speed_fines_by_zone,
     trip_average_speeds,
     trip_speed_quantiles_approx,
+    vehicle_trip_counts,
     zone_trips,
 )
 from roadwatch.sources.report_lines import (
@@ -48,6 +49,7 @@ __all__ = [
     "speed_fines_by_segment_hour",
     "trip_average_speeds",
     "trip_speed_quantiles_approx",
+    "vehicle_trip_counts",
     "vehicle_violation_summary",
     "zone_trips",
 ]

@@ -204,3 +204,8 @@ def traffic_reports_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     from roadwatch.plans.batch_job import read_reports
 
     return read_reports(spark, _stream_once(spark, _lines_path(tables_dir), ("reports",), lines=True))
+
+
+def vehicle_trip_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vehicle, highway and direction: zone trips, covering trips and fined trips."""
+    return trips.vehicle_trip_counts(_reports(spark, tables_dir))

@@ -31,6 +31,7 @@ PAIRS = {
     "report_file_summary": (catalog.report_file_summary, report_lines.REPORT_FILE_SUMMARY_SQL),
     "late_zone_reports": (catalog.late_zone_reports, report_lines.LATE_ZONE_REPORTS_SQL),
     "traffic_reports_quarantine": (catalog.traffic_reports_quarantine, TRAFFIC_REPORTS_QUARANTINE_SQL),
+    "vehicle_trip_counts": (catalog.vehicle_trip_counts, trips.VEHICLE_TRIP_COUNTS_SQL),
 }
 STREAM_PAIRS = {
     "stream_speed_fines": (catalog.stream_speed_fines, fines.SPEED_FINES_SQL),
