@@ -14,9 +14,20 @@ from pyspark.sql import types as T
 
 from roadwatch.constants import REPORT_COLUMNS
 
-# Eight signed integers, then a comma or the very end of the text. ``\z`` rather than ``$``:
-# Java's ``$`` also matches before a trailing carriage return, which must make a line invalid.
-LINE_PATTERN = r"^[+-]?[0-9]+(,[+-]?[0-9]+){7}(,|\z)"
+# One field: an optional sign and ASCII digits whose value fits a signed 32-bit integer, that is
+# at most 2147483647, or 2147483648 after a minus sign. Leading zeros are allowed.
+_POSITIVE = (
+    r"0*(?:[0-9]{1,9}|1[0-9]{9}|20[0-9]{8}|21[0-3][0-9]{7}|214[0-6][0-9]{6}|2147[0-3][0-9]{5}"
+    r"|21474[0-7][0-9]{4}|214748[0-2][0-9]{3}|2147483[0-5][0-9]{2}|21474836[0-3][0-9]|214748364[0-7])"
+)
+_NEGATIVE = (
+    r"0*(?:[0-9]{1,9}|1[0-9]{9}|20[0-9]{8}|21[0-3][0-9]{7}|214[0-6][0-9]{6}|2147[0-3][0-9]{5}"
+    r"|21474[0-7][0-9]{4}|214748[0-2][0-9]{3}|2147483[0-5][0-9]{2}|21474836[0-3][0-9]|214748364[0-8])"
+)
+FIELD_PATTERN = rf"(?:\+?{_POSITIVE}|-{_NEGATIVE})"
+# Eight such fields, then a comma or the very end of the text. ``\z`` rather than ``$``: Java's
+# ``$`` also matches before a trailing carriage return, which must make a line invalid.
+LINE_PATTERN = rf"^{FIELD_PATTERN}(?:,{FIELD_PATTERN}){{7}}(?:,|\z)"
 
 
 def report_schema() -> T.StructType:
@@ -24,21 +35,20 @@ def report_schema() -> T.StructType:
     return T.StructType([T.StructField(c, T.IntegerType(), False) for c in REPORT_COLUMNS])
 
 
-def _fields(line: Column) -> Column:
-    # At most nine pieces: the eight fields and whatever trails them, kept whole.
-    return F.split(line, ",", 9)
-
-
 def parsed_fields(line: Column) -> list[Column]:
-    """The eight leading fields of ``line`` as INT columns, null where a field does not parse."""
-    parts = _fields(line)
+    """The eight leading fields of ``line`` as INT columns, null where a field does not parse.
+
+    Only the text before the eighth comma is split, so a long trailing diagnostic is never
+    copied; the split is one expression, evaluated once per row.
+    """
+    parts = F.split(F.substring_index(line, ",", len(REPORT_COLUMNS)), ",")
     return [F.get(parts, i).try_cast("int") for i in range(len(REPORT_COLUMNS))]
 
 
 def line_is_valid(line: Column) -> Column:
-    """True when ``line`` holds eight valid 32-bit integers first; never null."""
-    shape = F.coalesce(line.rlike(LINE_PATTERN), F.lit(False))
-    fits = F.lit(True)
-    for value in parsed_fields(line):
-        fits = fits & value.isNotNull()
-    return shape & F.coalesce(fits, F.lit(False))
+    """True when ``line`` holds eight valid 32-bit integers first; never null.
+
+    One anchored regular expression checks shape and range together, so a filter on validity
+    costs a single scan of the line's first fields.
+    """
+    return F.coalesce(line.rlike(LINE_PATTERN), F.lit(False))

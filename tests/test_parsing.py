@@ -41,6 +41,18 @@ CASES = [
     ("1,2,95,4,5,6,7,99999999999", False),
     ("1,2,95,4,5,6,7,8\n", False),
     ("١,2,95,4,5,6,7,8", False),
+    ("-2147483649,2,95,4,5,6,7,8", False),
+    ("+2147483647,2,95,4,5,6,7,8", True),
+    ("0000000000002147483647,2,95,4,5,6,7,8", True),
+    ("0000000000002147483648,2,95,4,5,6,7,8", False),
+    ("-0000002147483648,2,95,4,5,6,7,8", True),
+    ("+-1,2,95,4,5,6,7,8", False),
+    ("--1,2,95,4,5,6,7,8", False),
+    ("+0,-0,0,0,0,0,0,0", True),
+    ("1,2,95,4,5,6,7,1999999999", True),
+    ("1,2,95,4,5,6,7,3000000000", False),
+    ("1,2,95,4,5,6,7,8 ", False),
+    (" 1,2,95,4,5,6,7,8", False),
 ]
 
 
@@ -56,6 +68,13 @@ def test_rule_on_each_case(spark):
         assert got[i] is expected, repr(text)
 
 
+def test_parsed_values_follow_the_rule(spark):
+    df = lines_df(spark, [t for t, ok in CASES if ok])
+    for row in clean_report_lines(df).collect():
+        text = [t for t, ok in CASES if ok][row["line_id"]]
+        assert tuple(row)[3:] == tuple(int(v) for v in text.split(",")[:8])
+
+
 def test_null_line_is_invalid(spark):
     df = spark.createDataFrame([(1, "f", 1, None)], "line_id bigint, file_name string, line_no int, line string")
     assert df.select(line_is_valid(F.col("line")).alias("ok")).first()["ok"] is False
