@@ -170,28 +170,35 @@ def traffic_report_jobs(
     lateness_seconds: int = TRIP_LATENESS_SECONDS,
     once: bool = False,
     max_files_per_trigger: int | None = None,
-    outputs: Iterable[str] = ("quarantine", "speed", "avg_speed", "accident"),
+    outputs: Iterable[str] = ("speed", "avg_speed", "accident"),
 ) -> list[StreamingQuery]:
     """The whole report job as streams over arriving report files.
 
-    Invalid lines go to ``quarantine.parquet`` and never stop the stream; valid lines feed the
-    three CSV reports. Speed fines and accidents are written as soon as they are known, an
-    average-speed fine once its trip has closed.
+    Lines are parsed once: an ingest stream appends valid lines, typed, to
+    ``positions.parquet`` and invalid ones to ``quarantine.parquet``; invalid lines never stop
+    it. The report streams read the typed table (pruned to their columns) through its sink log,
+    exactly once. Speed fines and accidents are written as soon as they are known, an
+    average-speed fine once its trip has closed. With ``once``, ingest runs to the end of what
+    has arrived before the reports start; otherwise all queries run side by side.
     """
+    ingest = ingest_report_line_jobs(
+        spark, input_path, output_dir, checkpoint_dir, input_format, once, max_files_per_trigger
+    )
+    positions_path = _dir(output_dir, "positions.parquet")
+    if once:
+        await_all(ingest)
+    else:
+        _wait_for_sink_log(spark, positions_path)
+    _ensure_table(spark, positions_path)
     control = _dir(checkpoint_dir, CONTROL)
 
     def positions(with_marker: bool) -> DataFrame:
-        parsed = _parsed_lines(spark, input_path, input_format, max_files_per_trigger)
-        pos = parsed.where(F.col("valid")).select(*REPORT_COLUMNS, F.lit(False).alias("_end"))
+        pos = position_report_stream(spark, positions_path, max_files_per_trigger)
         return with_end_marker(pos, spark, control) if with_marker else pos
 
-    queries = []
+    queries = list(ingest)
     for out in outputs:
-        if out == "quarantine":
-            bad = _parsed_lines(spark, input_path, input_format, max_files_per_trigger)
-            bad = bad.where(~F.col("valid")).select("line_id", "file_name", "line_no", "line")
-            queries.append(write_parquet_stream(bad, "quarantine.parquet", output_dir, checkpoint_dir, once))
-        elif out == "speed":
+        if out == "speed":
             queries.append(write_csv_stream(speed_fine_stream(positions(False)), "speed", output_dir, checkpoint_dir, once))
         elif out == "avg_speed":
             fines = avg_speed_fine_stream(positions(True), lateness_seconds=lateness_seconds)
@@ -203,6 +210,26 @@ def traffic_report_jobs(
     return queries
 
 
+def _wait_for_sink_log(spark: SparkSession, path: str, timeout_seconds: float = 120.0) -> None:
+    # Read through the sink's log only: start the readers once the ingest sink has created it.
+    import time
+
+    from roadwatch.plans.fs import exists
+
+    deadline = time.monotonic() + timeout_seconds
+    while not exists(spark, f"{path}/_spark_metadata"):
+        if time.monotonic() > deadline:
+            raise TimeoutError(f"no sink log under {path}")
+        time.sleep(0.5)
+
+
+def _ensure_table(spark: SparkSession, path: str) -> None:
+    # A stream can only start on an existing folder; ingest creates it with its first batch.
+    from roadwatch.streaming.sources import prepare_control_folder
+
+    prepare_control_folder(spark, path)
+
+
 __all__ = [
     "await_all",
     "finish_input",
