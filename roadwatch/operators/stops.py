@@ -6,11 +6,12 @@ from the time of the report three before to its own time. Moving reports in betw
 break nor count, and there is no time limit.
 
 The rows of one spot are never gathered in one task. Standstill reports are first counted per
-``(spot, time)`` with partial aggregation, which collapses copies and bounds a spot to one row per
-second. A window over those rows gives each second the last three standstill times before it
-(from up to three earlier seconds). A second with ``c`` reports and ``L`` earlier ones kept
-(``L <= 3``) then yields ``min(L, L + c - 3)`` rows pairing an earlier time with its own, and
-``c - 3`` rows pairing its time with itself; large multiplicities are expanded in chunks.
+``(spot, time)`` with partial aggregation, which collapses copies to one row per spot and second.
+A window per ``(spot, hour bucket)`` gives each second the standstill times before it inside its
+bucket; the last three times before the bucket are carried in from a window over the spot's
+buckets. A second with ``c`` reports and ``L`` earlier ones kept (``L <= 3``) then yields
+``min(L, L + c - 3)`` rows pairing an earlier time with its own, and ``c - 3`` rows pairing its
+time with itself; large multiplicities are expanded in chunks spread over the cluster.
 """
 
 from __future__ import annotations
@@ -19,9 +20,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.constants import STOP_REPORTS
+from roadwatch.functions.speed import floor_div
 from roadwatch.operators.expand import repeat_rows
 
 SPOT = ("vid", "xway", "seg", "dir", "pos")
+# Width of the time buckets of the accident windows, in seconds.
+BUCKET_SECONDS = 3600
 
 # Accident rows, stated in SQL over a ``position_reports`` view.
 ACCIDENTS_SQL = """
@@ -53,26 +57,53 @@ def _repeat(t: Column, c: Column, k: int) -> Column:
     return F.when(t.isNull(), F.array().cast("array<int>")).otherwise(F.array_repeat(t, F.least(c, F.lit(k)).cast("int")))
 
 
-def accidents(reports: DataFrame, stop_reports: int = STOP_REPORTS) -> DataFrame:
-    """Accident rows ``time1, time2, vid, xway, seg, dir, pos``, a multiset of ``max(0, n - 3)`` per spot."""
+def _last(arr: Column, k: int) -> Column:
+    # The last k elements of an array, in order.
+    return F.slice(arr, F.greatest(F.size(arr) - F.lit(k - 1), F.lit(1)), k)
+
+
+def _expand_tail(tail: Column, k: int) -> Column:
+    # A bucket's last seconds with their counts, as up to k copies of each time.
+    return F.coalesce(
+        F.flatten(F.transform(tail, lambda s: F.array_repeat(s["time"], F.least(s["c"], F.lit(k)).cast("int")))),
+        F.array().cast("array<int>"),
+    )
+
+
+def accidents(reports: DataFrame, stop_reports: int = STOP_REPORTS, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Accident rows ``time1, time2, vid, xway, seg, dir, pos``, a multiset of ``max(0, n - 3)`` per spot.
+
+    Windows run per ``(spot, time bucket)`` over at most ``bucket_seconds`` rows. The last three
+    standstill times before each bucket come from a window over the spot's non-empty buckets
+    (one small row each) and are joined back on ``(spot, bucket)``.
+    """
     _check_stop_reports(stop_reports)
+    if bucket_seconds <= 0:
+        raise ValueError("bucket_seconds must be positive")
     k = stop_reports - 1
     stopped = reports.where(F.col("spd") == 0).select(*SPOT, "time")
     per_second = stopped.groupBy(*SPOT, "time").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy(*SPOT).orderBy("time")
-    if k > 0:
-        lags = [(F.lag("time", j).over(w), F.lag("c", j).over(w)) for j in range(k, 0, -1)]
-        earlier = F.concat(*[_repeat(t, c, k) for t, c in lags])
-    else:
-        earlier = F.array().cast("array<int>")
-    ranked = per_second.select(*SPOT, "time", "c", earlier.alias("_earlier"))
-    # The last k earlier standstill times, oldest first.
-    if k > 0:
-        ranked = ranked.withColumn(
-            "prev", F.slice(F.col("_earlier"), F.greatest(F.size("_earlier") - F.lit(k - 1), F.lit(1)), k)
-        )
-    else:
-        ranked = ranked.withColumn("prev", F.col("_earlier"))
+    if k == 0:
+        parts = per_second.select(F.col("time").alias("time1"), F.col("time").alias("time2"), *SPOT, F.col("c").alias("n"))
+        return repeat_rows(parts, "n", ["time1", "time2", *SPOT])
+    per_second = per_second.withColumn("_bucket", floor_div(F.col("time"), bucket_seconds))
+    in_bucket = Window.partitionBy(*SPOT, "_bucket").orderBy("time")
+    inner = F.concat(*[_repeat(F.lag("time", j).over(in_bucket), F.lag("c", j).over(in_bucket), k) for j in range(k, 0, -1)])
+    ranked = per_second.select(
+        *SPOT, "_bucket", "time", "c", inner.alias("_inner"), F.lead("time", k).over(in_bucket).isNull().alias("_tail")
+    )
+    # The last k seconds of every bucket, and the last k standstill times before every bucket.
+    tails = (
+        ranked.where("_tail")
+        .groupBy(*SPOT, "_bucket")
+        .agg(F.array_sort(F.collect_list(F.struct("time", "c"))).alias("tail"))
+    )
+    buckets = Window.partitionBy(*SPOT).orderBy("_bucket")
+    carried = F.concat(*[_expand_tail(F.lag("tail", j).over(buckets), k) for j in range(k, 0, -1)])
+    carry = tails.select(*SPOT, "_bucket", _last(carried, k).alias("_carry"))
+    joined = ranked.join(carry, [*SPOT, "_bucket"], "left")
+    earlier = F.concat(F.coalesce(F.col("_carry"), F.array().cast("array<int>")), F.col("_inner"))
+    prev = joined.select(*SPOT, "time", "c", _last(earlier, k).alias("prev"))
     n_prev = F.greatest(F.least(F.size("prev"), F.size("prev") + F.col("c") - F.lit(k)), F.lit(0))
     # One part per earlier time paired with this second (one row each), and one part for this
     # second paired with itself, repeated c - k times.
@@ -82,7 +113,7 @@ def accidents(reports: DataFrame, stop_reports: int = STOP_REPORTS) -> DataFrame
     same = F.when(
         F.col("c") > k, F.array(F.struct(F.col("time").alias("time1"), (F.col("c") - F.lit(k)).cast("bigint").alias("n")))
     ).otherwise(F.array().cast("array<struct<time1:int,n:bigint>>"))
-    parts = ranked.select(*SPOT, F.col("time").alias("time2"), F.explode(F.concat(from_earlier, same)).alias("p"))
+    parts = prev.select(*SPOT, F.col("time").alias("time2"), F.explode(F.concat(from_earlier, same)).alias("p"))
     parts = parts.select("p.time1", "time2", *SPOT, "p.n")
     return repeat_rows(parts, "n", ["time1", "time2", *SPOT])
 

@@ -69,12 +69,19 @@ stop_row = st.tuples(
 
 
 @settings(max_examples=15, deadline=None)
-@given(st.lists(stop_row, max_size=60))
-def test_against_brute_force(spark, rows):
-    got = norm(accidents(reports_df(spark, rows)).collect())
+@given(st.lists(stop_row, max_size=60), st.sampled_from([1, 3, 10, 3600]))
+def test_against_brute_force(spark, rows, bucket):
+    got = norm(accidents(reports_df(spark, rows), bucket_seconds=bucket).collect())
     assert got == norm(brute.accidents(rows))
 
 
+def test_golden_rows_with_tiny_buckets(spark):
+    rows = [r for rs, _ in GOLDEN.values() for r in rs]
+    expected = norm(brute.accidents(rows))
+    for bucket in (1, 2, 29, 31):
+        assert norm(accidents(reports_df(spark, rows), bucket_seconds=bucket).collect()) == expected
+
+
 def test_heavy_copies_expand_in_chunks(spark):
     # One spot with thousands of identical standstill reports, plus a few earlier ones.
     rows = stops(31, [1, 2]) + stops(31, [3] * 5000)
