@@ -43,11 +43,17 @@ def _dir(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}"
 
 
-def _trigger(writer, once: bool):
-    return writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
+# Micro-batch interval of long-running queries.
+TRIGGER_INTERVAL = "10 seconds"
 
 
-def write_csv_stream(df: DataFrame, report: str, output_dir: str, checkpoint_dir: str, once: bool) -> StreamingQuery:
+def _trigger(writer, once: bool, interval: str = TRIGGER_INTERVAL):
+    return writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
+
+
+def write_csv_stream(
+    df: DataFrame, report: str, output_dir: str, checkpoint_dir: str, once: bool, interval: str = TRIGGER_INTERVAL
+) -> StreamingQuery:
     """Append one report as headerless CSV under ``output_dir``."""
     name, _ = REPORT_LAYOUTS[report]
     writer = (
@@ -58,10 +64,12 @@ def write_csv_stream(df: DataFrame, report: str, output_dir: str, checkpoint_dir
         .option("checkpointLocation", _dir(checkpoint_dir, name))
         .outputMode("append")
     )
-    return _trigger(writer, once).start()
+    return _trigger(writer, once, interval).start()
 
 
-def write_parquet_stream(df: DataFrame, name: str, output_dir: str, checkpoint_dir: str, once: bool) -> StreamingQuery:
+def write_parquet_stream(
+    df: DataFrame, name: str, output_dir: str, checkpoint_dir: str, once: bool, interval: str = TRIGGER_INTERVAL
+) -> StreamingQuery:
     """Append a stream as a Parquet table ``output_dir/name``."""
     writer = (
         df.writeStream.format("parquet")
@@ -69,7 +77,7 @@ def write_parquet_stream(df: DataFrame, name: str, output_dir: str, checkpoint_d
         .option("checkpointLocation", _dir(checkpoint_dir, name))
         .outputMode("append")
     )
-    return _trigger(writer, once).start()
+    return _trigger(writer, once, interval).start()
 
 
 def finish_input(spark: SparkSession, checkpoint_dir: str) -> None:
@@ -149,6 +157,7 @@ def ingest_report_line_jobs(
     input_format: str = "lines",
     once: bool = False,
     max_files_per_trigger: int | None = None,
+    interval: str = TRIGGER_INTERVAL,
 ) -> list[StreamingQuery]:
     """Append parsed valid lines to ``positions.parquet`` and invalid ones to ``quarantine.parquet``."""
     parsed = _parsed_lines(spark, input_path, input_format, max_files_per_trigger)
@@ -156,8 +165,8 @@ def ingest_report_line_jobs(
     bad = _parsed_lines(spark, input_path, input_format, max_files_per_trigger)
     bad = bad.where(~F.col("valid")).select("line_id", "file_name", "line_no", "line")
     return [
-        write_parquet_stream(clean, "positions.parquet", output_dir, checkpoint_dir, once),
-        write_parquet_stream(bad, "quarantine.parquet", output_dir, checkpoint_dir, once),
+        write_parquet_stream(clean, "positions.parquet", output_dir, checkpoint_dir, once, interval),
+        write_parquet_stream(bad, "quarantine.parquet", output_dir, checkpoint_dir, once, interval),
     ]
 
 
@@ -171,6 +180,7 @@ def traffic_report_jobs(
     once: bool = False,
     max_files_per_trigger: int | None = None,
     outputs: Iterable[str] = ("speed", "avg_speed", "accident"),
+    interval: str = TRIGGER_INTERVAL,
 ) -> list[StreamingQuery]:
     """The whole report job as streams over arriving report files.
 
@@ -182,7 +192,7 @@ def traffic_report_jobs(
     has arrived before the reports start; otherwise all queries run side by side.
     """
     ingest = ingest_report_line_jobs(
-        spark, input_path, output_dir, checkpoint_dir, input_format, once, max_files_per_trigger
+        spark, input_path, output_dir, checkpoint_dir, input_format, once, max_files_per_trigger, interval
     )
     positions_path = _dir(output_dir, "positions.parquet")
     if once:
@@ -199,14 +209,14 @@ def traffic_report_jobs(
     queries = list(ingest)
     for out in outputs:
         if out == "speed":
-            queries.append(write_csv_stream(speed_fine_stream(positions(False)), "speed", output_dir, checkpoint_dir, once))
+            report = speed_fine_stream(positions(False))
         elif out == "avg_speed":
-            fines = avg_speed_fine_stream(positions(True), lateness_seconds=lateness_seconds)
-            queries.append(write_csv_stream(fines, "avg_speed", output_dir, checkpoint_dir, once))
+            report = avg_speed_fine_stream(positions(True), lateness_seconds=lateness_seconds)
         elif out == "accident":
-            queries.append(write_csv_stream(accident_stream(positions(False)), "accident", output_dir, checkpoint_dir, once))
+            report = accident_stream(positions(False))
         else:
             raise ValueError(f"unknown output {out!r}")
+        queries.append(write_csv_stream(report, out, output_dir, checkpoint_dir, once, interval))
     return queries
 
 
