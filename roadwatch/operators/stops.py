@@ -134,41 +134,47 @@ def accident_sites(reports: DataFrame, stop_reports: int = STOP_REPORTS) -> Data
     )
 
 
-def accidents_in_arrival_order(clean_lines: DataFrame, stop_reports: int = STOP_REPORTS) -> DataFrame:
+def accidents_in_arrival_order(
+    clean_lines: DataFrame, stop_reports: int = STOP_REPORTS, bucket_lines: int = 100_000
+) -> DataFrame:
     """Accident rows over count windows in arrival order instead of time order.
 
     The input is parsed report lines (``file_name, line_no`` and the report columns); arrival
     order is file name, then line number, as one reader reading the files in name order sees
-    them. ``time1`` may then exceed ``time2``. The order is computed per ``(spot, file)``
-    window; the last three standstill times of earlier files of a spot are carried in from a
-    second, much smaller window over the spot's files.
+    them. ``time1`` may then exceed ``time2``. Windows run per spot over segments of at most
+    ``bucket_lines`` consecutive lines of one file; the last three standstill times before each
+    segment are carried in from a window over the spot's segments, so neither a busy spot nor a
+    huge file gathers its rows in one task.
     """
     _check_stop_reports(stop_reports)
+    if bucket_lines <= 0:
+        raise ValueError("bucket_lines must be positive")
     k = stop_reports - 1
-    stopped = clean_lines.where(F.col("spd") == 0).select(*SPOT, "file_name", "line_no", "time")
-    in_file = Window.partitionBy(*SPOT, "file_name").orderBy("line_no")
-    whole_file = Window.partitionBy(*SPOT, "file_name")
+    stopped = clean_lines.where(F.col("spd") == 0).select(
+        *SPOT, "file_name", floor_div(F.col("line_no"), bucket_lines).alias("_lb"), "line_no", "time"
+    )
+    if k == 0:
+        return stopped.select(F.col("time").alias("time1"), F.col("time").alias("time2"), *SPOT)
+    seg = [*SPOT, "file_name", "_lb"]
+    in_seg = Window.partitionBy(*seg).orderBy("line_no")
     rows = stopped.select(
-        *SPOT,
-        "file_name",
+        *seg,
+        "line_no",
         "time",
-        F.row_number().over(in_file).alias("idx"),
-        F.count(F.lit(1)).over(whole_file).alias("cnt"),
-        F.lag("time", k).over(in_file).alias("lag_k"),
+        F.row_number().over(in_seg).alias("idx"),
+        F.lag("time", k).over(in_seg).alias("lag_k"),
+        F.lead("time", k).over(in_seg).isNull().alias("_tail"),
     )
     tails = (
-        rows.where(F.col("idx") > F.col("cnt") - F.lit(k))
-        .groupBy(*SPOT, "file_name")
-        .agg(F.array_sort(F.collect_list(F.struct("idx", "time"))).alias("_tail"))
-        .select(*SPOT, "file_name", F.col("_tail.time").alias("tail"))
-    )
-    files = Window.partitionBy(*SPOT).orderBy("file_name")
-    carried = F.concat(*[F.coalesce(F.lag("tail", j).over(files), F.array().cast("array<int>")) for j in range(k, 0, -1)])
-    carry = tails.select(*SPOT, "file_name", carried.alias("_c"))
-    carry = carry.select(
-        *SPOT, "file_name", F.slice("_c", F.greatest(F.size("_c") - F.lit(k - 1), F.lit(1)), k).alias("prev")
+        rows.where("_tail")
+        .groupBy(*seg)
+        .agg(F.array_sort(F.collect_list(F.struct("line_no", "time"))).alias("_t"))
+        .select(*seg, F.col("_t.time").alias("tail"))
     )
-    head = rows.where(F.col("idx") <= k).join(carry, [*SPOT, "file_name"])
+    order = Window.partitionBy(*SPOT).orderBy("file_name", "_lb")
+    carried = F.concat(*[F.coalesce(F.lag("tail", j).over(order), F.array().cast("array<int>")) for j in range(k, 0, -1)])
+    carry = tails.select(*seg, _last(carried, k).alias("prev"))
+    head = rows.where(F.col("idx") <= k).join(carry, seg)
     pick = F.size("prev") + F.col("idx") - F.lit(k)
     head = head.where(pick >= 1).select(F.element_at("prev", pick.cast("int")).alias("time1"), "time", *SPOT)
     body = rows.where(F.col("idx") > k).select(F.col("lag_k").alias("time1"), "time", *SPOT)

@@ -106,11 +106,25 @@ def test_arrival_order_against_brute_force(spark):
         [(f, n, *r) for f, n, r in rows],
         "file_name string, line_no int, time int, vid int, spd int, xway int, lane int, dir int, seg int, pos int",
     )
-    got = norm(accidents_in_arrival_order(lines).collect())
     ordered = sorted(rows, key=lambda e: (e[0], e[1]))
-    expected = brute.accidents([r for _, _, r in ordered], order=lambda i, r: i)
-    assert got == norm(expected)
-    assert any(r[0] > r[1] for r in got)
+    expected = norm(brute.accidents([r for _, _, r in ordered], order=lambda i, r: i))
+    for bucket in (1, 2, 100_000):
+        got = norm(accidents_in_arrival_order(lines, bucket_lines=bucket).collect())
+        assert got == expected
+    assert any(r[0] > r[1] for r in expected)
+
+
+def test_arrival_order_long_file_in_small_segments(spark):
+    times = [(i * 37) % 101 for i in range(60)]
+    rows = [("f", i + 1, (t, 44, 0, 0, 1, 0, 10, 1)) for i, t in enumerate(times)]
+    rows += [("f", 61 + i, (i, 44, 9, 0, 1, 0, 10, 1)) for i in range(5)]
+    lines = spark.createDataFrame(
+        [(f, n, *r) for f, n, r in rows],
+        "file_name string, line_no int, time int, vid int, spd int, xway int, lane int, dir int, seg int, pos int",
+    )
+    expected = norm(brute.accidents([r for _, _, r in rows], order=lambda i, r: i))
+    for bucket in (1, 4, 7):
+        assert norm(accidents_in_arrival_order(lines, bucket_lines=bucket).collect()) == expected
 
 
 def test_arrival_order_many_files(spark):
