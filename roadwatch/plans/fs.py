@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def _path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop ``Path`` of ``path`` and its file system."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -13,22 +14,25 @@ def _path(spark: SparkSession, path: str):
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created itself (a staging table), recursively."""
-    p, fs = _path(spark, path)
+    p, fs = hadoop_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system."""
-    p, fs = _path(spark, path)
+    p, fs = hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
-def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file, replacing it if present."""
-    p, fs = _path(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` and its parents if missing."""
+    p, fs = hadoop_path(spark, path)
+    if not fs.exists(p):
+        fs.mkdirs(p)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names an existing file rather than a folder."""
+    p, fs = hadoop_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())

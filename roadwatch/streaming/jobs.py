@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadwatch.constants import HOUR_LATENESS_SECONDS, REPORT_COLUMNS, TRIP_LATENESS_SECONDS
-from roadwatch.plans.batch_job import report_union
 from roadwatch.sources.csv_sink import REPORT_LAYOUTS, layout
 from roadwatch.sources.report_lines import parse_report_lines
 from roadwatch.streaming.reports import (
@@ -235,9 +234,9 @@ def _wait_for_sink_log(spark: SparkSession, path: str, timeout_seconds: float =
 
 def _ensure_table(spark: SparkSession, path: str) -> None:
     # A stream can only start on an existing folder; ingest creates it with its first batch.
-    from roadwatch.streaming.sources import prepare_control_folder
+    from roadwatch.plans.fs import make_folder
 
-    prepare_control_folder(spark, path)
+    make_folder(spark, path)
 
 
 __all__ = [
@@ -245,7 +244,6 @@ __all__ = [
     "finish_input",
     "ingest_report_line_jobs",
     "position_report_jobs",
-    "report_union",
     "run_until_idle",
     "traffic_report_jobs",
     "write_csv_stream",

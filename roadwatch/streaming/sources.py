@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from roadwatch.constants import REPORT_COLUMNS
 from roadwatch.functions.parsing import report_schema
-from roadwatch.plans.fs import _path
+from roadwatch.plans.fs import is_file, make_folder
 from roadwatch.sources.tables import REPORT_LINE_COLUMNS
 
 # Event time of the end-of-input marker: the largest 32-bit second.
@@ -30,8 +30,7 @@ END_TIME = 2147483647
 
 def stream_path(spark: SparkSession, path: str) -> str:
     """``path`` itself for a folder; a glob matching only that file for a single file."""
-    p, fs = _path(spark, path)
-    if fs.exists(p) and fs.getFileStatus(p).isFile():
+    if is_file(spark, path):
         stripped = path.rstrip("/")
         return f"{stripped[:-1]}[{stripped[-1]}]"
     return path
@@ -107,9 +106,7 @@ def write_end_marker(spark: SparkSession, control_dir: str) -> None:
 
 def prepare_control_folder(spark: SparkSession, control_dir: str) -> None:
     """Make sure the control folder exists, so its stream can start before any marker."""
-    p, fs = _path(spark, control_dir)
-    if not fs.exists(p):
-        fs.mkdirs(p)
+    make_folder(spark, control_dir)
 
 
 def with_end_marker(positions: DataFrame, spark: SparkSession, control_dir: str) -> DataFrame:
