@@ -249,3 +249,46 @@ __all__ = [
     "write_csv_stream",
     "write_parquet_stream",
 ]
+
+
+# Keyed state that never expires lives best in RocksDB, on local disk, not on the JVM heap.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the streaming report job: ``INPUT OUTPUT CHECKPOINT [--once] [--finish]``."""
+    import argparse
+
+    from roadwatch.session import build_session
+
+    parser = argparse.ArgumentParser(description="Stream speed fines, average-speed fines and accidents.")
+    parser.add_argument("input_path", help="folder (or glob) where report files arrive")
+    parser.add_argument("output_dir")
+    parser.add_argument("checkpoint_dir")
+    parser.add_argument("--format", choices=("lines", "text"), default="lines")
+    parser.add_argument("--lateness", type=int, default=TRIP_LATENESS_SECONDS, help="lateness allowance in seconds")
+    parser.add_argument("--once", action="store_true", help="process what has arrived, then stop")
+    parser.add_argument("--finish", action="store_true", help="declare the input complete first")
+    parser.add_argument("--max-files-per-trigger", type=int, default=None)
+    args = parser.parse_args(argv)
+    spark = build_session(app_name="roadwatch-stream", conf={"spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER})
+    if args.finish:
+        finish_input(spark, args.checkpoint_dir)
+    queries = traffic_report_jobs(
+        spark,
+        args.input_path,
+        args.output_dir,
+        args.checkpoint_dir,
+        input_format=args.format,
+        lateness_seconds=args.lateness,
+        once=args.once,
+        max_files_per_trigger=args.max_files_per_trigger,
+    )
+    if args.once:
+        await_all(queries)
+    else:
+        spark.streams.awaitAnyTermination()
+
+
+if __name__ == "__main__":
+    main()
