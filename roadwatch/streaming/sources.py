@@ -70,8 +70,10 @@ def report_line_stream(
         reader = _options(spark.readStream.schema(schema), max_files_per_trigger)
         return reader.parquet(stream_path(spark, path)).select(*REPORT_LINE_COLUMNS)
     if input_format == "text":
-        reader = _options(spark.readStream.option("wholetext", "true"), max_files_per_trigger)
-        files = reader.text(stream_path(spark, path)).select(F.col("_metadata.file_path").alias("file_name"), "value")
+        reader = _options(spark.readStream, max_files_per_trigger)
+        files = reader.text(stream_path(spark, path), wholetext=True).select(
+            F.col("_metadata.file_path").alias("file_name"), "value"
+        )
         # A final newline ends the last line rather than starting an empty one.
         body = F.regexp_replace("value", r"\n\z", "")
         lines = files.select("file_name", F.posexplode(F.split(body, "\n")).alias("pos", "line"))

@@ -132,3 +132,24 @@ def test_ingest_stream_exactly_once(spark, scratch):
     clean = sorted(r["line_id"] for r in spark.read.parquet(f"{out}/positions.parquet").collect())
     bad = sorted(r["line_id"] for r in spark.read.parquet(f"{out}/quarantine.parquet").collect())
     assert clean == [1, 3] and bad == [2]
+
+
+def test_text_files_stream_with_line_numbers(spark, scratch):
+    inbox, out, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
+    import os
+
+    os.makedirs(inbox)
+    # Report files made up for the test, one with a header and a carriage return.
+    with open(f"{inbox}/0000-node0.csv", "w", newline="") as f:
+        f.write("time,vid,spd,xway,lane,dir,seg,pos\n0,1,95,0,1,0,10,52800\n30,1,99,0,1,0,10,54000\r\n")
+    with open(f"{inbox}/0030-node0.csv", "w", newline="") as f:
+        f.write("60,2,120,0,1,0,10,1,tail\n\n90,2,0,0,1,0,10,1")
+    jobs.await_all(jobs.ingest_report_line_jobs(spark, inbox, out, ck, input_format="text", once=True))
+    clean = sorted((r["file_name"].rsplit("/", 1)[1], r["line_no"], r["time"]) for r in spark.read.parquet(f"{out}/positions.parquet").collect())
+    bad = sorted((r["file_name"].rsplit("/", 1)[1], r["line_no"], r["line"]) for r in spark.read.parquet(f"{out}/quarantine.parquet").collect())
+    assert clean == [("0000-node0.csv", 2, 0), ("0030-node0.csv", 1, 60), ("0030-node0.csv", 3, 90)]
+    assert bad == [
+        ("0000-node0.csv", 1, "time,vid,spd,xway,lane,dir,seg,pos"),
+        ("0000-node0.csv", 3, "30,1,99,0,1,0,10,54000\r"),
+        ("0030-node0.csv", 2, ""),
+    ]
