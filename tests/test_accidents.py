@@ -135,3 +135,18 @@ def test_arrival_order_many_files(spark):
     ).repartition(5, F.col("file_name"))
     got = norm(accidents_in_arrival_order(lines).collect())
     assert got == norm(brute.accidents([r for _, _, r in rows], order=lambda i, r: i))
+
+
+def test_hot_spot_with_copies_matches_brute_force(spark):
+    import random
+
+    rnd = random.Random(5)
+    rows = []
+    # One unit standing at the same few spots again and again, with copies.
+    for i in range(4000):
+        r = (rnd.randint(0, 20000), 0, rnd.choice([0, 0, 0, 12]), 0, 1, 0, 10, rnd.choice([100, 200, 300]))
+        rows += [r] * rnd.choice([1, 1, 2, 5])
+    df = reports_df(spark, rows)
+    expected = norm(brute.accidents(rows))
+    for bucket in (500, 3600):
+        assert norm(accidents(df, bucket_seconds=bucket).collect()) == expected
