@@ -13,7 +13,7 @@ from roadwatch.operators.quality import (
     duplicate_reports,
     out_of_range_reports,
 )
-from roadwatch.operators.stops import accident_sites, accidents, accidents_in_arrival_order
+from roadwatch.operators.stops import accident_sites, accidents, accidents_in_arrival_order, stop_windows
 from roadwatch.operators.summary import vehicle_violation_summary
 from roadwatch.operators.trips import (
     avg_speed_fines,
@@ -47,6 +47,7 @@ __all__ = [
     "report_file_summary",
     "speed_fines",
     "speed_fines_by_segment_hour",
+    "stop_windows",
     "trip_average_speeds",
     "trip_speed_quantiles_approx",
     "vehicle_trip_counts",

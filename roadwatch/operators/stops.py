@@ -37,6 +37,14 @@ WITH s AS (
 SELECT time1, time AS time2, vid, xway, seg, dir, pos FROM s WHERE time1 IS NOT NULL
 """
 
+# The sliding count window at every standstill report, in SQL.
+STOP_WINDOWS_SQL = """
+SELECT time, vid, xway, seg, dir, pos,
+       COUNT(*) OVER w AS reports, MIN(time) OVER w AS window_start
+FROM position_reports WHERE spd = 0
+WINDOW w AS (PARTITION BY vid, xway, seg, dir, pos ORDER BY time ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)
+"""
+
 # One row per spot with at least four standstill reports, in SQL.
 ACCIDENT_SITES_SQL = """
 SELECT vid, xway, seg, dir, pos, COUNT(*) AS stopped_reports, COUNT(*) - 3 AS accident_rows,
@@ -70,22 +78,19 @@ def _expand_tail(tail: Column, k: int) -> Column:
     )
 
 
-def accidents(reports: DataFrame, stop_reports: int = STOP_REPORTS, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """Accident rows ``time1, time2, vid, xway, seg, dir, pos``, a multiset of ``max(0, n - 3)`` per spot.
+def _standstill_seconds(reports: DataFrame, k: int, bucket_seconds: int) -> DataFrame:
+    """Per spot and second: ``time``, its count ``c`` and ``prev``, the last ``k`` standstill times before it.
 
-    Windows run per ``(spot, time bucket)`` over at most ``bucket_seconds`` rows. The last three
+    Windows run per ``(spot, time bucket)`` over at most ``bucket_seconds`` rows. The last ``k``
     standstill times before each bucket come from a window over the spot's non-empty buckets
     (one small row each) and are joined back on ``(spot, bucket)``.
     """
-    _check_stop_reports(stop_reports)
     if bucket_seconds <= 0:
         raise ValueError("bucket_seconds must be positive")
-    k = stop_reports - 1
     stopped = reports.where(F.col("spd") == 0).select(*SPOT, "time")
     per_second = stopped.groupBy(*SPOT, "time").agg(F.count(F.lit(1)).alias("c"))
     if k == 0:
-        parts = per_second.select(F.col("time").alias("time1"), F.col("time").alias("time2"), *SPOT, F.col("c").alias("n"))
-        return repeat_rows(parts, "n", ["time1", "time2", *SPOT])
+        return per_second.withColumn("prev", F.array().cast("array<int>"))
     per_second = per_second.withColumn("_bucket", floor_div(F.col("time"), bucket_seconds))
     in_bucket = Window.partitionBy(*SPOT, "_bucket").orderBy("time")
     inner = F.concat(*[_repeat(F.lag("time", j).over(in_bucket), F.lag("c", j).over(in_bucket), k) for j in range(k, 0, -1)])
@@ -103,7 +108,14 @@ def accidents(reports: DataFrame, stop_reports: int = STOP_REPORTS, bucket_secon
     carry = tails.select(*SPOT, "_bucket", _last(carried, k).alias("_carry"))
     joined = ranked.join(carry, [*SPOT, "_bucket"], "left")
     earlier = F.concat(F.coalesce(F.col("_carry"), F.array().cast("array<int>")), F.col("_inner"))
-    prev = joined.select(*SPOT, "time", "c", _last(earlier, k).alias("prev"))
+    return joined.select(*SPOT, "time", "c", _last(earlier, k).alias("prev"))
+
+
+def accidents(reports: DataFrame, stop_reports: int = STOP_REPORTS, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Accident rows ``time1, time2, vid, xway, seg, dir, pos``, a multiset of ``max(0, n - 3)`` per spot."""
+    _check_stop_reports(stop_reports)
+    k = stop_reports - 1
+    prev = _standstill_seconds(reports, k, bucket_seconds)
     n_prev = F.greatest(F.least(F.size("prev"), F.size("prev") + F.col("c") - F.lit(k)), F.lit(0))
     # One part per earlier time paired with this second (one row each), and one part for this
     # second paired with itself, repeated c - k times.
@@ -118,6 +130,48 @@ def accidents(reports: DataFrame, stop_reports: int = STOP_REPORTS, bucket_secon
     return repeat_rows(parts, "n", ["time1", "time2", *SPOT])
 
 
+def stop_windows(reports: DataFrame, stop_reports: int = STOP_REPORTS, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """The sliding count window at every standstill report: ``time``, the spot, ``reports`` and ``window_start``.
+
+    For the i-th standstill report of a spot (in time order) the window holds its last
+    ``min(i, stop_reports)`` standstill reports; ``reports`` is that number and ``window_start``
+    the time of the oldest of them. Accident rows are exactly the full windows.
+    """
+    _check_stop_reports(stop_reports)
+    k = stop_reports - 1
+    prev = _standstill_seconds(reports, k, bucket_seconds)
+    size = F.size("prev")
+
+    def copy(j: Column) -> Column:
+        # The j-th copy of this second sees size + j - 1 earlier reports, at most k of them.
+        before = size + j - F.lit(1)
+        back = size + j - F.lit(k)
+        start = F.when(
+            before >= k, F.when(back <= size, F.element_at("prev", back.cast("int"))).otherwise(F.col("time"))
+        ).otherwise(F.when(size > 0, F.element_at("prev", 1)).otherwise(F.col("time")))
+        return F.struct(
+            (F.least(before, F.lit(k)) + F.lit(1)).cast("bigint").alias("reports"),
+            start.alias("window_start"),
+            F.lit(1).cast("bigint").alias("n"),
+        )
+
+    first = F.transform(F.sequence(F.lit(1), F.least(F.col("c"), F.lit(k)).cast("int")), copy) if k > 0 else None
+    rest = F.when(
+        F.col("c") > k,
+        F.array(
+            F.struct(
+                F.lit(stop_reports).cast("bigint").alias("reports"),
+                F.col("time").alias("window_start"),
+                (F.col("c") - F.lit(k)).cast("bigint").alias("n"),
+            )
+        ),
+    ).otherwise(F.array().cast("array<struct<reports:bigint,window_start:int,n:bigint>>"))
+    parts_col = F.concat(first, rest) if first is not None else rest
+    parts = prev.select("time", *SPOT, F.explode(parts_col).alias("p"))
+    parts = parts.select("time", *SPOT, "p.reports", "p.window_start", "p.n")
+    return repeat_rows(parts, "n", ["time", *SPOT, "reports", "window_start"])
+
+
 def accident_sites(reports: DataFrame, stop_reports: int = STOP_REPORTS) -> DataFrame:
     """One row per spot with at least ``stop_reports`` standstill reports, collapsing its accident rows."""
     _check_stop_reports(stop_reports)

@@ -209,3 +209,8 @@ def traffic_reports_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vehicle_trip_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vehicle, highway and direction: zone trips, covering trips and fined trips."""
     return trips.vehicle_trip_counts(_reports(spark, tables_dir))
+
+
+def stop_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sliding four-report count window at every standstill report."""
+    return stops.stop_windows(_reports(spark, tables_dir))

@@ -150,3 +150,35 @@ def test_hot_spot_with_copies_matches_brute_force(spark):
     expected = norm(brute.accidents(rows))
     for bucket in (500, 3600):
         assert norm(accidents(df, bucket_seconds=bucket).collect()) == expected
+
+
+def brute_windows(rows, k=3):
+    by_spot = {}
+    for t, v, s, x, _l, d, sg, p in rows:
+        if s == 0:
+            by_spot.setdefault((v, x, sg, d, p), []).append(t)
+    out = []
+    for spot, times in by_spot.items():
+        times.sort()
+        for i, t in enumerate(times):
+            lo = max(0, i - k)
+            out.append((t, *spot, i - lo + 1, times[lo]))
+    return out
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(stop_row, max_size=60), st.sampled_from([1, 7, 3600]))
+def test_stop_windows_against_brute_force(spark, rows, bucket):
+    from roadwatch.operators.stops import stop_windows
+
+    got = norm(stop_windows(reports_df(spark, rows), bucket_seconds=bucket).collect())
+    assert got == norm(brute_windows(rows))
+
+
+def test_full_windows_are_the_accidents(spark):
+    from roadwatch.operators.stops import stop_windows
+
+    rows = [r for rs, _ in GOLDEN.values() for r in rs] + stops(31, [1, 2]) + stops(31, [3] * 50)
+    df = reports_df(spark, rows)
+    full = stop_windows(df).where("reports = 4").select("window_start", "time", "vid", "xway", "seg", "dir", "pos")
+    assert norm(full.collect()) == norm(accidents(df).collect())

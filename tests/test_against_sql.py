@@ -32,6 +32,7 @@ PAIRS = {
     "late_zone_reports": (catalog.late_zone_reports, report_lines.LATE_ZONE_REPORTS_SQL),
     "traffic_reports_quarantine": (catalog.traffic_reports_quarantine, TRAFFIC_REPORTS_QUARANTINE_SQL),
     "vehicle_trip_counts": (catalog.vehicle_trip_counts, trips.VEHICLE_TRIP_COUNTS_SQL),
+    "stop_windows": (catalog.stop_windows, stops.STOP_WINDOWS_SQL),
 }
 STREAM_PAIRS = {
     "stream_speed_fines": (catalog.stream_speed_fines, fines.SPEED_FINES_SQL),
