@@ -153,3 +153,30 @@ def test_text_files_stream_with_line_numbers(spark, scratch):
         ("0000-node0.csv", 3, "30,1,99,0,1,0,10,54000\r"),
         ("0030-node0.csv", 2, ""),
     ]
+
+
+def test_stream_equals_batch_over_time_ordered_files(spark, data_dir, scratch):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from roadwatch.operators.stops import accidents
+    from roadwatch.operators.trips import avg_speed_fines
+    from roadwatch.sources.tables import read_position_reports
+
+    reports = read_position_reports(spark, os.path.join(data_dir, "sf0.001", "position_reports.parquet"))
+    bounds = reports.select(F.percentile_approx("time", [0.25, 0.5, 0.75], 1000).alias("q")).first()["q"]
+    edges = [None, *bounds, None]
+    feed = Feed(spark, scratch, ("avg_speed", "accident"), lateness=1)
+    for lo, hi in zip(edges, edges[1:]):
+        part = reports
+        if lo is not None:
+            part = part.where(F.col("time") >= lo)
+        if hi is not None:
+            part = part.where(F.col("time") < hi)
+        part.coalesce(1).write.parquet(f"{feed.inbox}/{uuid.uuid4().hex}")
+        feed.step()
+    feed.step(finish=True)
+    feed.step()
+    assert feed.csv("avg_speed") == norm(avg_speed_fines(reports).collect())
+    assert feed.csv("accident") == norm(accidents(reports).collect())
