@@ -2,7 +2,7 @@
 
 Three ways to ingest the same lines:
 
-* ``ingest_report_lines`` is strict: any invalid line fails the job, as the original job did.
+* ``ingest_report_lines`` is strict: any invalid line fails the job.
 * ``clean_report_lines`` keeps the valid lines and ``quarantine_report_lines`` lists the rest,
   so bad input is set aside and can be repaired without stopping the feed.
 * ``split_report_lines`` parses once and returns both halves.
