@@ -86,3 +86,37 @@ def test_strict_queries_fail_on_the_given_lines(spark, data_dir):
         catalog.ingest_report_lines(spark, folder).collect()
     with pytest.raises(Exception, match="invalid report line"):
         catalog.traffic_reports_batch(spark, folder).collect()
+
+
+def test_distinct_vehicle_estimates_within_five_percent(spark, data_dir):
+    for folder in [os.path.join(data_dir, "sf0.01"), *folders(data_dir)]:
+        got = {(r[0], r[1], r[2]): (r[3], r[4]) for r in catalog.distinct_vehicles_per_segment_approx(spark, folder).collect()}
+        exact = duck(folder).execute(
+            "SELECT xway, dir, seg, COUNT(*), COUNT(DISTINCT vid) FROM position_reports GROUP BY xway, dir, seg"
+        ).fetchall()
+        assert len(got) == len(exact)
+        for xway, dir_, seg, n, vehicles in exact:
+            reports, approx = got[(xway, dir_, seg)]
+            assert reports == n
+            assert abs(approx - vehicles) <= 0.05 * vehicles
+
+
+def test_trip_speed_quantile_ranks(spark, data_dir):
+    import math
+
+    for folder in [os.path.join(data_dir, "sf0.01"), *folders(data_dir)]:
+        speeds = {}
+        for vid, xway, dir_, t1, t2, dist, spd in duck(folder).execute(trips.TRIP_AVERAGE_SPEEDS_SQL).fetchall():
+            if spd is not None and math.isfinite(spd):
+                speeds.setdefault((xway, dir_), []).append(spd)
+        got = {(r["xway"], r["dir"]): r for r in catalog.trip_speed_quantiles_approx(spark, folder).collect()}
+        assert set(got) == set(speeds)
+        for key, values in speeds.items():
+            values.sort()
+            n = len(values)
+            row = got[key]
+            assert row["trips"] == n
+            for q, col in ((0.5, "p50"), (0.9, "p90")):
+                target = math.ceil(q * n)
+                ranks = [i + 1 for i, v in enumerate(values) if abs(v - row[col]) <= 1e-9 * max(1.0, abs(v))]
+                assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1e-9, (key, col)
