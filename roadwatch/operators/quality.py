@@ -46,12 +46,21 @@ def out_of_range_reports(reports: DataFrame) -> DataFrame:
     return flagged.where(F.col("bad_pos") | F.col("bad_time"))
 
 
-def distinct_vehicles_per_segment_approx(reports: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per ``(xway, dir, seg)``: exact report count and a HyperLogLog++ estimate of distinct vehicles.
+def distinct_vehicles_per_segment_approx(reports: DataFrame, rsd: float = 0.01, exact_below: int = 10_000) -> DataFrame:
+    """Per ``(xway, dir, seg)``: exact report count and an estimate of distinct vehicles within 5 %.
 
-    With ``rsd = 0.01`` the estimate stays well within 5 % of the exact count; the sketches merge
-    map-side, so a busy segment shuffles one sketch per map task.
+    A HyperLogLog++ sketch (relative standard deviation ``rsd``) estimates every segment; the
+    sketches merge map-side. A sketch's error is relative, but in a small group one hash collision
+    already costs a whole vehicle, so segments estimated below ``exact_below`` vehicles are counted
+    exactly instead: their reports are semi-joined to the small segments and counted in two
+    phases, first per (segment, vehicle), so no segment's rows meet in one task.
     """
-    return reports.groupBy("xway", "dir", "seg").agg(
-        F.count(F.lit(1)).alias("reports"), F.approx_count_distinct("vid", rsd).alias("vehicles_approx")
+    keys = ["xway", "dir", "seg"]
+    estimated = reports.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("reports"), F.approx_count_distinct("vid", rsd).alias("estimate")
+    )
+    small = estimated.where(F.col("estimate") < exact_below).select(*keys)
+    exact = reports.join(small, keys, "left_semi").groupBy(*keys).agg(F.countDistinct("vid").alias("exact"))
+    return estimated.join(exact, keys, "left").select(
+        *keys, "reports", F.coalesce(F.col("exact"), F.col("estimate")).alias("vehicles_approx")
     )
