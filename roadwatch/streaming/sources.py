@@ -24,6 +24,8 @@ from roadwatch.functions.parsing import report_schema
 from roadwatch.plans.fs import is_file, make_folder
 from roadwatch.sources.tables import REPORT_LINE_COLUMNS
 
+# Characters with a meaning in Hadoop glob patterns.
+_GLOB_CHARS = set("\\*?[]{}")
 # Event time of the end-of-input marker: the largest 32-bit second.
 END_TIME = 2147483647
 
@@ -32,7 +34,9 @@ def stream_path(spark: SparkSession, path: str) -> str:
     """``path`` itself for a folder; a glob matching only that file for a single file."""
     if is_file(spark, path):
         stripped = path.rstrip("/")
-        return f"{stripped[:-1]}[{stripped[-1]}]"
+        head = "".join(f"\\{c}" if c in _GLOB_CHARS else c for c in stripped[:-1])
+        last = stripped[-1]
+        return f"{head}[{'\\' + last if last in _GLOB_CHARS else last}]"
     return path
 
 
