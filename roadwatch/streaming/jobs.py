@@ -134,7 +134,7 @@ def position_report_jobs(
         elif out == "accident":
             queries.append(write_csv_stream(accident_stream(source(False)), "accident", output_dir, checkpoint_dir, once))
         elif out == "zone_trips":
-            trips = zone_trip_stream(source(True), lateness_seconds=lateness_seconds).drop("mask")
+            trips = zone_trip_stream(source(True), lateness_seconds=lateness_seconds).drop("covered")
             queries.append(write_parquet_stream(trips, "zone_trips.parquet", output_dir, checkpoint_dir, once))
         elif out == "hourly_fines":
             counts = hourly_speed_fine_count_stream(source(True), lateness_seconds=hour_lateness_seconds)

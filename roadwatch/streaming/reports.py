@@ -3,7 +3,8 @@
 * Speed fines are a stateless filter, emitted as each report arrives.
 * Zone trips use ``session_window`` on the report time with a watermark: a trip is emitted once,
   when event time has passed its last report by more than the gap plus the lateness allowance.
-  Coverage is a 64-bit mask combined with ``bit_or``, since streams reject distinct counts.
+  Coverage is a 64-bit mask combined with ``bit_or`` (or, for wider zones, the set of segments),
+  since streams reject distinct counts.
 * Hourly fine counts chain two windowed aggregations, per (hour, highway, vehicle) and then per
   (hour, highway), to count distinct vehicles exactly.
 * Accidents keep, per spot, the last three standstill times in keyed state that never expires
@@ -55,27 +56,32 @@ def zone_trip_stream(
     gap_seconds: int = GAP_SECONDS,
     lateness_seconds: int = TRIP_LATENESS_SECONDS,
 ) -> DataFrame:
-    """Closed trips through the zone, ``vid, xway, dir, time1, time2, reports, min_pos, max_pos, segments, mask``."""
+    """Closed trips through the zone, ``vid, xway, dir, time1, time2, reports, min_pos, max_pos, segments, covered``."""
     width = last_seg - first_seg + 1
-    if width > MASK_BITS:
-        raise ValueError(f"a streamed zone covers at most {MASK_BITS} segments")
+    if width < 1:
+        raise ValueError("first_seg must not be above last_seg")
     if lateness_seconds < 0:
         raise ValueError("lateness_seconds must not be negative")
+    wide = width > MASK_BITS
     is_end = F.col("_end") if "_end" in positions.columns else F.lit(False)
     zone = positions.where(F.col("seg").between(first_seg, last_seg) | is_end)
     zone = zone.withColumn("ts", F.timestamp_seconds("time")).withWatermark("ts", f"{lateness_seconds} seconds")
+    # Zones up to 64 segments track coverage in a bit mask, wider ones in the set of segments.
+    cover = F.collect_set("seg").alias("segs") if wide else F.bit_or(segment_bit(F.col("seg"), first_seg)).alias("mask")
     trips = zone.groupBy("vid", "xway", "dir", F.session_window("ts", f"{gap_seconds} seconds").alias("trip")).agg(
         F.min("time").alias("time1"),
         F.max("time").alias("time2"),
         F.count(F.lit(1)).alias("reports"),
         F.min("pos").alias("min_pos"),
         F.max("pos").alias("max_pos"),
-        F.bit_or(segment_bit(F.col("seg"), first_seg)).alias("mask"),
+        cover,
         F.max(is_end).alias("_marker"),
     )
     # Filter on an aggregate: a filter on a grouping key would be pushed below the watermark
     # and remove the marker before it moves event time.
     trips = trips.where(~F.col("_marker"))
+    segments = F.size("segs") if wide else F.bit_count("mask")
+    covered = (F.size("segs") == F.lit(width)) if wide else coverage_complete(F.col("mask"), width)
     return trips.select(
         "vid",
         "xway",
@@ -85,8 +91,8 @@ def zone_trip_stream(
         "reports",
         "min_pos",
         "max_pos",
-        F.bit_count("mask").cast("int").alias("segments"),
-        "mask",
+        segments.cast("int").alias("segments"),
+        covered.alias("covered"),
     )
 
 
@@ -100,7 +106,7 @@ def avg_speed_fine_stream(
 ) -> DataFrame:
     """Average-speed fines, each judged once when its trip closes."""
     trips = zone_trip_stream(positions, first_seg, last_seg, gap_seconds, lateness_seconds)
-    covered = trips.where(coverage_complete(F.col("mask"), last_seg - first_seg + 1))
+    covered = trips.where(F.col("covered"))
     lo = F.least(F.col("min_pos"), F.lit(MAX_POS)).cast("bigint")
     hi = F.greatest(F.col("max_pos"), F.lit(MIN_POS)).cast("bigint")
     speeds = covered.withColumn("avg_spd", average_speed(lo, hi, F.col("time1"), F.col("time2")))

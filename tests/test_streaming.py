@@ -180,3 +180,18 @@ def test_stream_equals_batch_over_time_ordered_files(spark, data_dir, scratch):
     feed.step()
     assert feed.csv("avg_speed") == norm(avg_speed_fines(reports).collect())
     assert feed.csv("accident") == norm(accidents(reports).collect())
+
+
+def test_wide_streamed_zone(spark, scratch):
+    from roadwatch.streaming.reports import avg_speed_fine_stream
+    from roadwatch.streaming.sources import position_report_stream, with_end_marker
+
+    rows = [(i * 10, 1, 50, 0, 1, 0, s, 1000 * s) for i, s in enumerate(range(0, 80))]
+    rows += [(5000 + i * 10, 2, 50, 0, 1, 0, s, 1000 * s) for i, s in enumerate(range(0, 80)) if s != 40]
+    reports_df(spark, rows).coalesce(1).write.parquet(f"{scratch}/in/a")
+    jobs.finish_input(spark, f"{scratch}/ck")
+    stream = with_end_marker(position_report_stream(spark, f"{scratch}/in/*"), spark, f"{scratch}/ck/end-of-input")
+    fines = avg_speed_fine_stream(stream, first_seg=0, last_seg=79, avg_speed_limit=1)
+    q = jobs.write_parquet_stream(fines, "fines", f"{scratch}/out", f"{scratch}/ck", once=True)
+    q.awaitTermination()
+    assert [r["vid"] for r in spark.read.parquet(f"{scratch}/out/fines").collect()] == [1]
