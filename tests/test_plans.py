@@ -69,3 +69,27 @@ def test_accidents_count_copies_before_shuffling(spark, folder):
 def test_zone_table_is_broadcast(spark, folder):
     text = plan(catalog.avg_speed_fines_by_zone(spark, folder))
     assert "BroadcastNestedLoopJoin" in text or "BroadcastHashJoin" in text
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "zone_trips",
+        "avg_speed_fines",
+        "avg_speed_fines_by_zone",
+        "accidents",
+        "stop_windows",
+        "accident_sites",
+        "vehicle_violation_summary",
+        "vehicle_trip_counts",
+        "duplicate_reports",
+        "report_file_summary",
+        "speed_fines_by_segment_hour",
+        "distinct_vehicles_per_segment_approx",
+        "trip_speed_quantiles_approx",
+        "accidents_arrival_order",
+    ],
+)
+def test_no_single_partition_exchange(spark, folder, name):
+    text = plan(getattr(catalog, name)(spark, folder))
+    assert "SinglePartition" not in text, name
