@@ -195,3 +195,23 @@ def test_wide_streamed_zone(spark, scratch):
     q = jobs.write_parquet_stream(fines, "fines", f"{scratch}/out", f"{scratch}/ck", once=True)
     q.awaitTermination()
     assert [r["vid"] for r in spark.read.parquet(f"{scratch}/out/fines").collect()] == [1]
+
+
+def test_command_line_stream_job(spark, scratch):
+    from roadwatch.streaming import jobs as stream_jobs
+
+    inbox = f"{scratch}/in"
+    schema = "line_id bigint, file_name string, line_no int, line string"
+    # Lines made up for the test: two fast reports and one bad line.
+    rows = [(1, "f", 1, "0,1,95,0,1,0,10,1"), (2, "f", 2, "30,1,99,0,1,0,10,1"), (3, "f", 3, "x")]
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{inbox}/a")
+    previous = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
+    try:
+        stream_jobs.main([f"{inbox}/*", f"{scratch}/out", f"{scratch}/ck", "--once", "--finish"])
+    finally:
+        if previous:
+            spark.conf.set("spark.sql.streaming.stateStore.providerClass", previous)
+        else:
+            spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    assert len(read_report_csv(spark, "speed", f"{scratch}/out").collect()) == 2
+    assert spark.read.parquet(f"{scratch}/out/quarantine.parquet").count() == 1
