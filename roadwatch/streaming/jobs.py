@@ -112,6 +112,7 @@ def position_report_jobs(
     hour_lateness_seconds: int = HOUR_LATENESS_SECONDS,
     once: bool = False,
     max_files_per_trigger: int | None = None,
+    interval: str = TRIGGER_INTERVAL,
 ) -> list[StreamingQuery]:
     """Start streams of position reports from ``source_path``; one query per named output.
 
@@ -127,18 +128,18 @@ def position_report_jobs(
 
     for out in outputs:
         if out == "speed":
-            queries.append(write_csv_stream(speed_fine_stream(source(False)), "speed", output_dir, checkpoint_dir, once))
+            queries.append(write_csv_stream(speed_fine_stream(source(False)), "speed", output_dir, checkpoint_dir, once, interval))
         elif out == "avg_speed":
             fines = avg_speed_fine_stream(source(True), lateness_seconds=lateness_seconds)
-            queries.append(write_csv_stream(fines, "avg_speed", output_dir, checkpoint_dir, once))
+            queries.append(write_csv_stream(fines, "avg_speed", output_dir, checkpoint_dir, once, interval))
         elif out == "accident":
-            queries.append(write_csv_stream(accident_stream(source(False)), "accident", output_dir, checkpoint_dir, once))
+            queries.append(write_csv_stream(accident_stream(source(False)), "accident", output_dir, checkpoint_dir, once, interval))
         elif out == "zone_trips":
             trips = zone_trip_stream(source(True), lateness_seconds=lateness_seconds).drop("covered")
-            queries.append(write_parquet_stream(trips, "zone_trips.parquet", output_dir, checkpoint_dir, once))
+            queries.append(write_parquet_stream(trips, "zone_trips.parquet", output_dir, checkpoint_dir, once, interval))
         elif out == "hourly_fines":
             counts = hourly_speed_fine_count_stream(source(True), lateness_seconds=hour_lateness_seconds)
-            queries.append(write_parquet_stream(counts, "hourly_fines.parquet", output_dir, checkpoint_dir, once))
+            queries.append(write_parquet_stream(counts, "hourly_fines.parquet", output_dir, checkpoint_dir, once, interval))
         else:
             raise ValueError(f"unknown output {out!r}")
     return queries

@@ -215,3 +215,15 @@ def test_command_line_stream_job(spark, scratch):
             spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
     assert len(read_report_csv(spark, "speed", f"{scratch}/out").collect()) == 2
     assert spark.read.parquet(f"{scratch}/out/quarantine.parquet").count() == 1
+
+
+def test_long_running_queries_until_idle(spark, scratch):
+    inbox = f"{scratch}/in"
+    reports_df(spark, [(0, 1, 95, 0, 1, 0, 10, 1)]).coalesce(1).write.parquet(f"{inbox}/a")
+    queries = jobs.position_report_jobs(
+        spark, f"{inbox}/*", f"{scratch}/out", f"{scratch}/ck", outputs=("speed",), interval="0 seconds"
+    )
+    reports_df(spark, [(30, 2, 99, 0, 1, 0, 10, 1)]).coalesce(1).write.parquet(f"{inbox}/b")
+    jobs.run_until_idle(queries)
+    assert all(not q.isActive for q in queries)
+    assert sorted(r["vid"] for r in read_report_csv(spark, "speed", f"{scratch}/out").collect()) == [1, 2]
