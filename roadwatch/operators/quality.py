@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.constants import MAX_POS, MIN_POS, REPORT_COLUMNS
+from roadwatch.operators.expand import join_back
 
 # Largest |time| whose value in milliseconds still fits a signed 32-bit integer.
 MAX_MILLIS_SECONDS = 2147483
@@ -59,8 +60,10 @@ def distinct_vehicles_per_segment_approx(reports: DataFrame, rsd: float = 0.01,
     estimated = reports.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("reports"), F.approx_count_distinct("vid", rsd).alias("estimate")
     )
-    small = estimated.where(F.col("estimate") < exact_below).select(*keys)
-    exact = reports.join(small, keys, "left_semi").groupBy(*keys).agg(F.countDistinct("vid").alias("exact"))
-    return estimated.join(exact, keys, "left").select(
+    # Naming ``reports`` keeps this branch's aggregate identical to the main one, so that Spark
+    # computes the sketches once and reuses their shuffle.
+    small = estimated.where((F.col("estimate") < exact_below) & (F.col("reports") > 0)).select(*keys)
+    exact = join_back(reports, small, keys, "left_semi").groupBy(*keys).agg(F.countDistinct("vid").alias("exact"))
+    return join_back(estimated, exact, keys, "left").select(
         *keys, "reports", F.coalesce(F.col("exact"), F.col("estimate")).alias("vehicles_approx")
     )

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.constants import STOP_REPORTS
 from roadwatch.functions.speed import floor_div
-from roadwatch.operators.expand import repeat_rows
+from roadwatch.operators.expand import join_back, repeat_rows
 
 SPOT = ("vid", "xway", "seg", "dir", "pos")
 # Width of the time buckets of the accident windows, in seconds.
@@ -106,7 +106,7 @@ def _standstill_seconds(reports: DataFrame, k: int, bucket_seconds: int) -> Data
     buckets = Window.partitionBy(*SPOT).orderBy("_bucket")
     carried = F.concat(*[_expand_tail(F.lag("tail", j).over(buckets), k) for j in range(k, 0, -1)])
     carry = tails.select(*SPOT, "_bucket", _last(carried, k).alias("_carry"))
-    joined = ranked.join(carry, [*SPOT, "_bucket"], "left")
+    joined = join_back(ranked, carry, [*SPOT, "_bucket"], "left")
     earlier = F.concat(F.coalesce(F.col("_carry"), F.array().cast("array<int>")), F.col("_inner"))
     return joined.select(*SPOT, "time", "c", _last(earlier, k).alias("prev"))
 
@@ -228,7 +228,7 @@ def accidents_in_arrival_order(
     order = Window.partitionBy(*SPOT).orderBy("file_name", "_lb")
     carried = F.concat(*[F.coalesce(F.lag("tail", j).over(order), F.array().cast("array<int>")) for j in range(k, 0, -1)])
     carry = tails.select(*seg, _last(carried, k).alias("prev"))
-    head = rows.where(F.col("idx") <= k).join(carry, seg)
+    head = join_back(rows.where(F.col("idx") <= k), carry, seg)
     pick = F.size("prev") + F.col("idx") - F.lit(k)
     head = head.where(pick >= 1).select(F.element_at("prev", pick.cast("int")).alias("time1"), "time", *SPOT)
     body = rows.where(F.col("idx") > k).select(F.col("lag_k").alias("time1"), "time", *SPOT)

@@ -93,3 +93,10 @@ def test_zone_table_is_broadcast(spark, folder):
 def test_no_single_partition_exchange(spark, folder, name):
     text = plan(getattr(catalog, name)(spark, folder))
     assert "SinglePartition" not in text, name
+
+
+@pytest.mark.parametrize("name", ["accidents", "stop_windows", "distinct_vehicles_per_segment_approx"])
+def test_shared_branches_reuse_their_shuffle(spark, folder, name):
+    df = getattr(catalog, name)(spark, folder)
+    df.collect()
+    assert "ReusedExchange" in df._jdf.queryExecution().executedPlan().toString(), name
