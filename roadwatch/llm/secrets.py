@@ -96,9 +96,12 @@ def learn_secrets(labelled: DataFrame, training_rows: int = 20_000) -> RandomFor
     once = labelled.groupBy("value", "is_secret").agg(*[F.max(name).alias(name) for name in FEATURES])
     chosen = once.orderBy(F.xxhash64("value"), "value", "is_secret").limit(training_rows)
     chosen = staged(chosen.withColumn("label", F.col("is_secret").cast("double")), "secret-findings")
-    if chosen.select("label").distinct().count() < 2:
+    counts = {row["label"]: row["count"] for row in chosen.groupBy("label").count().collect()}
+    if len(counts) < 2:
         return None
-    forest = RandomForestClassifier(featuresCol="features", numTrees=20, maxDepth=5, seed=7)
+    # Both kinds weigh the same, however rare true findings are.
+    chosen = chosen.withColumn("weight", F.when(F.col("label") == 1, 1 / counts[1.0]).otherwise(1 / counts[0.0]) * sum(counts.values()))
+    forest = RandomForestClassifier(featuresCol="features", weightCol="weight", numTrees=30, maxDepth=5, seed=7)
     return forest.fit(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(chosen))
 
 
