@@ -107,20 +107,27 @@ def _sketched(docs: DataFrame, size: int, threshold: float) -> DataFrame:
     return append_from_text(docs, "text", added, compute).drop("text")
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose full shingle sets are similar enough."""
-    used = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+def _full_sets(used: DataFrame, nodes: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """node and shingles for the nodes in ``used``, made again from their texts."""
     ids = nodes.join(used, "node", "left_semi").select("doc_id")
     texts = docs.join(ids, "doc_id", "left_semi").select("text")
-    schema = StructType([StructField("node", BinaryType()), StructField("shingles", BinaryType())])
+    schema = StructType([StructField("node", BinaryType()), StructField("shingles", ArrayType(LongType()))])
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingle_set(text, size).tobytes() for text in batch.column(0).to_pylist()]
-            digests = [xxhash.xxh3_128_digest(data) for data in found]
-            yield pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), pa.array(found, pa.binary())], names=schema.names)
+            found = [shingle_set(text, size) for text in batch.column(0).to_pylist()]
+            digests = pa.array([xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in found], pa.binary())
+            edges = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
+            values = pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64))
+            yield pa.RecordBatch.from_arrays([digests, pa.ListArray.from_arrays(edges, values)], names=schema.names)
 
-    full = staged(texts.mapInArrow(sets, schema).join(used, "node", "left_semi"), "shingle-sets")
+    return texts.mapInArrow(sets, schema).join(used, "node", "left_semi")
+
+
+def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose full shingle sets are similar enough."""
+    used = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    full = staged(_full_sets(used, nodes, docs, size), "shingle-sets")
     one = full.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
     other = full.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
 
@@ -128,7 +135,7 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, pe
         for batch in batches:
             keep = []
             for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(value.as_buffer(), np.uint64) for value in (x, y))
+                x, y = (value.values.to_numpy() for value in (x, y))
                 shared = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -137,6 +144,20 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, pe
     return joined.mapInArrow(similar, pairs.select("a", "b").schema).distinct()
 
 
+def _with_common(buckets: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``buckets`` with ``common``: how many of a node's shingles any other node in them has.
+
+    No other set can share more with it. So a node with too few common shingles has no further links,
+    and leaves its buckets.
+    """
+    full = _full_sets(buckets.select("node").distinct(), nodes, docs, size)
+    holders = full.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    holders = holders.agg(F.count(F.lit(1)).alias("holders"), F.min("node").alias("node"))
+    own = holders.where("holders = 1").groupBy("node").agg(F.count(F.lit(1)).alias("own"))
+    counted = buckets.join(own, "node", "left").withColumn("common", F.col("n_shingles") - F.coalesce("own", F.lit(0)))
+    return counted.where(F.col("common") * 100 >= F.col("n_shingles") * percent).drop("own")
+
+
 def _links(nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """node and root for all nodes that are linked with another."""
     buckets = nodes.select("node", "n_shingles", F.posexplode("bands").alias("band", "value"))
@@ -150,22 +171,28 @@ def _links(nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFr
     tested, links = pairs, staged(_verified(pairs, nodes, docs, size, percent), "links")
     roots = connected_components(links)
     compared = 1
+    buckets = buckets.withColumn("common", F.col("n_shingles"))
     while True:
         # Buckets whose members are all connected have nothing left to find.
         held = relabelled(buckets.withColumn("root", F.col("node")), roots, "root")
         open_buckets = held.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
         held = held.join(open_buckets.where("low <> high").select("bucket"), "bucket", "left_semi")
-        buckets = staged(held.select("bucket", "node", "n_shingles", "members", "root"), "buckets")
+        buckets = staged(held.select("bucket", "node", "n_shingles", "members", "common", "root"), "buckets")
         most = buckets.agg(F.max("members")).first()[0]
         if most is None or most <= compared:
             return roots
+        if compared == 1:
+            buckets = staged(_with_common(buckets.drop("common"), nodes, docs, size, percent), "buckets")
         compared *= GROWTH
-        place = F.pmod(F.xxhash64("node", "bucket"), F.lit(1 << 30)) / float(1 << 30)
-        chosen = buckets.where(place * F.col("members") < compared)
-        chosen = chosen.select("bucket", F.col("node").alias("a"), F.col("n_shingles").alias("n"), F.col("root").alias("root_a"))
-        near = F.least("n", "n_shingles") * 100 >= F.greatest("n", "n_shingles") * percent
-        met = buckets.join(chosen, "bucket").where((F.col("root") != F.col("root_a")) & near)
-        pairs = met.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
+        # A node has the same place in all its buckets, so near copies that share many meet the same few.
+        place = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) / float(1 << 30)
+        chosen = buckets.where(place * F.col("members") < compared).select(
+            "bucket", *[F.col(name).alias(f"a_{name}") for name in ("node", "n_shingles", "common", "root")]
+        )
+        most_shared = F.least("common", "a_common")
+        possible = most_shared * 100 >= (F.col("n_shingles") + F.col("a_n_shingles") - most_shared) * percent
+        met = buckets.join(chosen, "bucket").where((F.col("root") != F.col("a_root")) & possible)
+        pairs = met.select(F.least("a_node", "node").alias("a"), F.greatest("a_node", "node").alias("b")).distinct()
         pairs = staged(pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
         tested = tested.union(pairs)
         if not pairs.isEmpty():
