@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.constants import MAX_POS, MIN_POS, REPORT_COLUMNS
-from roadwatch.operators.expand import join_back
 
 # Largest |time| whose value in milliseconds still fits a signed 32-bit integer.
 MAX_MILLIS_SECONDS = 2147483
@@ -47,23 +46,16 @@ def out_of_range_reports(reports: DataFrame) -> DataFrame:
     return flagged.where(F.col("bad_pos") | F.col("bad_time"))
 
 
-def distinct_vehicles_per_segment_approx(reports: DataFrame, rsd: float = 0.01, exact_below: int = 10_000) -> DataFrame:
+def distinct_vehicles_per_segment_approx(reports: DataFrame, log2_registers: int = 14) -> DataFrame:
     """Per ``(xway, dir, seg)``: exact report count and an estimate of distinct vehicles within 5 %.
 
-    A HyperLogLog++ sketch (relative standard deviation ``rsd``) estimates every segment; the
-    sketches merge map-side. A sketch's error is relative, but in a small group one hash collision
-    already costs a whole vehicle, so segments estimated below ``exact_below`` vehicles are counted
-    exactly instead: their reports are semi-joined to the small segments and counted in two
-    phases, first per (segment, vehicle), so no segment's rows meet in one task.
+    One HyperLogLog sketch per segment, of ``2**log2_registers`` registers. Small sketches list their
+    vehicles and are exact; large ones err by less than 1 %. Sketches merge before the only shuffle, so a
+    busy segment sends one per task.
     """
-    keys = ["xway", "dir", "seg"]
-    estimated = reports.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("reports"), F.approx_count_distinct("vid", rsd).alias("estimate")
+    sketched = reports.groupBy("xway", "dir", "seg").agg(
+        F.count(F.lit(1)).alias("reports"), F.hll_sketch_agg("vid", log2_registers).alias("_vehicles")
     )
-    # Naming ``reports`` keeps this branch's aggregate identical to the main one, so that Spark
-    # computes the sketches once and reuses their shuffle.
-    small = estimated.where((F.col("estimate") < exact_below) & (F.col("reports") > 0)).select(*keys)
-    exact = join_back(reports, small, keys, "left_semi").groupBy(*keys).agg(F.countDistinct("vid").alias("exact"))
-    return join_back(estimated, exact, keys, "left").select(
-        *keys, "reports", F.coalesce(F.col("exact"), F.col("estimate")).alias("vehicles_approx")
+    return sketched.select(
+        "xway", "dir", "seg", "reports", F.hll_sketch_estimate("_vehicles").alias("vehicles_approx")
     )

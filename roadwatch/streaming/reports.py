@@ -35,6 +35,7 @@ from roadwatch.constants import (
 )
 from roadwatch.functions.speed import MASK_BITS, average_speed, coverage_complete, segment_bit
 from roadwatch.operators.stops import SPOT
+from roadwatch.streaming.sources import TIME_SHIFT, event_time
 
 ACCIDENT_COLUMNS = ("time1", "time2", *SPOT)
 
@@ -65,7 +66,7 @@ def zone_trip_stream(
     wide = width > MASK_BITS
     is_end = F.col("_end") if "_end" in positions.columns else F.lit(False)
     zone = positions.where(F.col("seg").between(first_seg, last_seg) | is_end)
-    zone = zone.withColumn("ts", F.timestamp_seconds("time")).withWatermark("ts", f"{lateness_seconds} seconds")
+    zone = zone.withColumn("ts", event_time(is_end)).withWatermark("ts", f"{lateness_seconds} seconds")
     # Zones up to 64 segments track coverage in a bit mask, wider ones in the set of segments.
     cover = F.collect_set("seg").alias("segs") if wide else F.bit_or(segment_bit(F.col("seg"), first_seg)).alias("mask")
     trips = zone.groupBy("vid", "xway", "dir", F.session_window("ts", f"{gap_seconds} seconds").alias("trip")).agg(
@@ -120,7 +121,7 @@ def hourly_speed_fine_count_stream(
     """Fines and distinct fined vehicles per ``(xway, hour_start)``, each hour emitted once complete."""
     is_end = F.col("_end") if "_end" in positions.columns else F.lit(False)
     fines = positions.where((F.col("spd") > F.lit(speed_limit)) | is_end)
-    fines = fines.withColumn("ts", F.timestamp_seconds("time")).withWatermark("ts", f"{lateness_seconds} seconds")
+    fines = fines.withColumn("ts", event_time(is_end)).withWatermark("ts", f"{lateness_seconds} seconds")
     per_vehicle = fines.groupBy(F.window("ts", "1 hour").alias("w"), "xway", "vid").agg(F.count(F.lit(1)).alias("n"))
     per_hour = per_vehicle.groupBy(F.window(F.window_time("w"), "1 hour").alias("h"), "xway").agg(
         F.sum("n").alias("fines"), F.count(F.lit(1)).alias("vehicles"), F.max(F.col("vid").isNull()).alias("_marker")
@@ -128,7 +129,7 @@ def hourly_speed_fine_count_stream(
     # As for trips, the marker is dropped by a filter on an aggregate, which is never pushed down.
     per_hour = per_hour.where(~F.col("_marker"))
     return per_hour.select(
-        "xway", F.unix_seconds(F.col("h.start")).cast("bigint").alias("hour_start"), "fines", "vehicles"
+        "xway", (F.unix_seconds(F.col("h.start")) - TIME_SHIFT).cast("bigint").alias("hour_start"), "fines", "vehicles"
     )
 
 

@@ -6,8 +6,8 @@ matches exactly that file.
 **End of input.** Trips close when event time passes their last report by more than the gap
 plus the lateness allowance, so the last trips of a finite input would stay open for ever. The
 jobs therefore union the data with a small control stream read from a folder of the job's own.
-``write_end_marker`` drops one marker row there, with the largest event time, which moves the
-watermark past every open trip. Marker rows carry ``_end = true`` and null report columns, so
+``write_end_marker`` drops one marker row there, whose event time lies beyond every report's, so it
+moves the watermark past every open trip. Marker rows carry ``_end = true`` and null report columns, so
 they form their own group and never reach a report.
 """
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,8 +26,11 @@ from roadwatch.sources.tables import REPORT_LINE_COLUMNS
 
 # Characters with a meaning in Hadoop glob patterns.
 _GLOB_CHARS = set("\\*?[]{}")
-# Event time of the end-of-input marker: the largest 32-bit second.
-END_TIME = 2147483647
+# Added to event times inside a stream: a whole number of hours that makes every 32-bit second
+# positive. A watermark starts at zero, and earlier rows would count as late.
+TIME_SHIFT = 2_147_486_400
+# Shifted event time of the end-of-input marker, beyond any report's time and any 32-bit gap.
+END_SECONDS = 10_000_000_000
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -103,13 +106,16 @@ def end_marker_stream(spark: SparkSession, control_dir: str) -> DataFrame:
 
 def write_end_marker(spark: SparkSession, control_dir: str) -> None:
     """Declare the input finished: one marker row that moves event time past every open trip."""
-    row = {c: None for c in REPORT_COLUMNS}
-    row["time"] = END_TIME
-    row["_end"] = True
+    row = {c: None for c in REPORT_COLUMNS} | {"_end": True}
     marker = spark.createDataFrame([tuple(row[f.name] for f in end_marker_schema())], end_marker_schema())
     marker.coalesce(1).write.mode("append").parquet(f"{control_dir.rstrip('/')}/marker-{uuid.uuid4().hex}")
 
 
+def event_time(is_end: Column) -> Column:
+    """The timestamp that moves a stream's watermark: shifted seconds, or for a marker row the end."""
+    return F.timestamp_seconds(F.when(is_end, F.lit(END_SECONDS)).otherwise(F.col("time").cast("bigint") + TIME_SHIFT))
+
+
 def prepare_control_folder(spark: SparkSession, control_dir: str) -> None:
     """Make sure the control folder exists, so its stream can start before any marker."""
     make_folder(spark, control_dir)

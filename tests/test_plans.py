@@ -68,7 +68,7 @@ def test_accidents_count_copies_before_shuffling(spark, folder):
 
 def test_zone_table_is_broadcast(spark, folder):
     text = plan(catalog.avg_speed_fines_by_zone(spark, folder))
-    assert "BroadcastNestedLoopJoin" in text or "BroadcastHashJoin" in text
+    assert "BroadcastHashJoin" in text and "NestedLoop" not in text
 
 
 @pytest.mark.parametrize(
@@ -95,7 +95,7 @@ def test_no_single_partition_exchange(spark, folder, name):
     assert "SinglePartition" not in text, name
 
 
-@pytest.mark.parametrize("name", ["accidents", "stop_windows", "distinct_vehicles_per_segment_approx"])
+@pytest.mark.parametrize("name", ["accidents", "stop_windows"])
 def test_shared_branches_reuse_their_shuffle(spark, folder, name):
     df = getattr(catalog, name)(spark, folder)
     df.collect()

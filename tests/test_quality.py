@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from roadwatch.operators.quality import distinct_vehicles_per_segment_approx, duplicate_reports, out_of_range_reports
@@ -91,3 +92,10 @@ def test_summary_has_no_nulls_in_counts(spark):
     rows = [(0, 3, 95, 0, 1, 0, 10, 1)]
     df = vehicle_violation_summary(reports_df(spark, rows))
     assert df.where(F.col("accident_rows").isNull() | F.col("avg_speed_fines").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("vehicles", [10, 50_000])
+def test_distinct_vehicles_at_any_size(spark, vehicles):
+    rows = spark.range(2 * vehicles).selectExpr(f"CAST(id % {vehicles} AS INT) AS vid", "0 AS xway", "1 AS dir", "7 AS seg")
+    row = distinct_vehicles_per_segment_approx(rows).first()
+    assert row["reports"] == 2 * vehicles and row["vehicles_approx"] == pytest.approx(vehicles, rel=0.05)

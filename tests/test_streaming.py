@@ -227,3 +227,20 @@ def test_long_running_queries_until_idle(spark, scratch):
     jobs.run_until_idle(queries)
     assert all(not q.isActive for q in queries)
     assert sorted(r["vid"] for r in read_report_csv(spark, "speed", f"{scratch}/out").collect()) == [1, 2]
+
+
+def test_extreme_event_times_are_kept(spark, scratch):
+    from roadwatch.plans import catalog
+
+    rows = [
+        (start + 100 * i, vid, 95, 0, 1, 0, 52 + i, 275000 + 5280 * i)
+        for vid, start in enumerate([-2147483648, -90000, 0, 5000, 2147483000])
+        for i in range(5)
+    ]
+    reports_df(spark, rows).write.parquet(f"{scratch}/position_reports.parquet")
+    for streamed, whole in [("stream_zone_trips", "zone_trips"), ("stream_avg_speed_fines", "avg_speed_fines")]:
+        expected = getattr(catalog, whole)(spark, scratch)
+        assert norm(getattr(catalog, streamed)(spark, scratch).select(*expected.columns).collect()) == norm(expected.collect())
+    hours = catalog.stream_hourly_speed_fine_counts(spark, scratch).collect()
+    assert sum(row["fines"] for row in hours) == len(rows)
+    assert {row["hour_start"] for row in hours} == {row[0] // 3600 * 3600 for row in rows}
