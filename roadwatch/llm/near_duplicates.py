@@ -6,8 +6,10 @@ every coordinate is filled, however few shingles there are. Two sketches agree i
 probability of the sets' similarity, more tightly concentrated than with independent hashes.
 
 Documents that agree in a whole band of coordinates are candidates. Links are confirmed on the
-full shingle sets. A bucket isn't expanded into all its pairs: its members are compared with a
-few of them, and with more only as long as the bucket holds documents that aren't yet connected.
+full shingle sets. A bucket isn't expanded into all its pairs: first its members are compared with one
+of them. Buckets that this leaves unconnected are joined into families, whose members are compared by
+how they differ from what most of the family have in common. Copies of one text differ in few
+shingles, so this finds every further link without testing the many pairs that just miss the threshold.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 import xxhash
@@ -27,7 +29,6 @@ from roadwatch.llm.components import connected_components, relabelled
 
 BANDS = 32
 MISSED = 1e-4  # highest chance that two documents just at the threshold share no band
-GROWTH = 8  # how many times more members a bucket is compared with in each further turn
 
 _golden = np.uint64(0x9E3779B97F4A7C15)
 
@@ -124,10 +125,8 @@ def _full_sets(used: DataFrame, nodes: DataFrame, docs: DataFrame, size: int) ->
     return texts.mapInArrow(sets, schema).join(used, "node", "left_semi")
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose full shingle sets are similar enough."""
-    used = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    full = staged(_full_sets(used, nodes, docs, size), "shingle-sets")
     one = full.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
     other = full.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
 
@@ -144,62 +143,75 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, pe
     return joined.mapInArrow(similar, pairs.select("a", "b").schema).distinct()
 
 
-def _with_common(buckets: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``buckets`` with ``common``: how many of a node's shingles any other node in them has.
+def _differences(members: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """``members`` (node, family) with how each differs from its family's core.
 
-    No other set can share more with it. So a node with too few common shingles has no further links,
-    and leaves its buckets.
+    The core is what more than half of the family have, so it is at most twice as large as their average set.
+    ``apart`` holds the shingles that only the node or only the core has. Two nodes are linked exactly if
+    their ``slack`` and 2 * (100 + percent) for each shingle that both have in ``apart`` add up to 0 or more.
     """
-    full = _full_sets(buckets.select("node").distinct(), nodes, docs, size)
-    holders = full.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    holders = holders.agg(F.count(F.lit(1)).alias("holders"), F.min("node").alias("node"))
-    own = holders.where("holders = 1").groupBy("node").agg(F.count(F.lit(1)).alias("own"))
-    counted = buckets.join(own, "node", "left").withColumn("common", F.col("n_shingles") - F.coalesce("own", F.lit(0)))
-    return counted.where(F.col("common") * 100 >= F.col("n_shingles") * percent).drop("own")
+    sizes = staged(members.groupBy("family").agg(F.count(F.lit(1)).alias("size")), "family-sizes")
+    sets = staged(members.join(sizes, "family").join(full, "node"), "family-sets")
+    holders = sets.select("family", "size", F.explode("shingles").alias("shingle")).groupBy("family", "shingle")
+    most = holders.agg(F.count(F.lit(1)).alias("holders"), F.first("size").alias("size")).where("2 * holders > size")
+    cores = staged(most.groupBy("family").agg(F.collect_list("shingle").alias("core")), "cores")
+    core = F.coalesce("core", F.array().cast("array<bigint>"))
+    apart = F.concat(F.array_except("shingles", core), F.array_except(core, "shingles"))
+    slack = (100 - percent) * F.size("shingles").cast("long") - (100 + percent) * F.size("apart")
+    apart_rows = sets.join(cores, "family", "left").withColumn("apart", apart)
+    return apart_rows.select("node", "family", "apart", slack.alias("slack"))
+
+
+def _possible_links(different: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of unconnected family members that may be linked, and all that are.
+
+    A pair has to share a number of shingles in ``apart`` that follows from its slack. With these in one
+    order, the rarest first, the first shared one has to be followed by enough others on both sides.
+    """
+    weight = 2 * (100 + percent)
+    shingles = different.select("family", "node", "slack", "best", F.size("apart").alias("length"), F.explode("apart").alias("shingle"))
+    held = staged(shingles.groupBy("family", "shingle").agg(F.count(F.lit(1)).alias("holders")), "holders")
+    place = F.row_number().over(Window.partitionBy("node").orderBy("holders", "shingle"))
+    placed = shingles.join(held, ["family", "shingle"]).withColumn("left", F.col("length") - place + 1)
+    placed = relabelled(placed.where("holders > 1").withColumn("root", F.col("node")), roots, "root")
+    placed = staged(placed.select("family", "shingle", "node", "slack", "best", "left", "root"), "placed-shingles")
+    # Of each pair, b is the one that is further from the core.
+    a = placed.where(F.col("left") * weight >= -2 * F.col("slack")).alias("a")
+    b = placed.where((F.col("slack") + F.col("best") < 0) & (F.col("left") * weight >= -(F.col("slack") + F.col("best")))).alias("b")
+    enough = F.least("a.left", "b.left") * weight >= -(F.col("a.slack") + F.col("b.slack"))
+    further = F.struct("a.slack", "a.node") > F.struct("b.slack", "b.node")
+    same = (F.col("a.family") == F.col("b.family")) & (F.col("a.shingle") == F.col("b.shingle"))
+    met = a.join(b, same & (F.col("a.root") != F.col("b.root")) & further & enough)
+    return met.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
 
 
 def _links(nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """node and root for all nodes that are linked with another."""
-    buckets = nodes.select("node", "n_shingles", F.posexplode("bands").alias("band", "value"))
-    buckets = buckets.select("node", "n_shingles", F.xxhash64("band", "value").alias("bucket"))
+    buckets = nodes.select("node", F.posexplode("bands").alias("band", "value"))
+    buckets = buckets.select("node", F.xxhash64("band", "value").alias("bucket"))
     sizes = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"), F.min("node").alias("first"))
-    buckets = staged(buckets.join(sizes.where("members > 1"), "bucket"), "buckets")
+    buckets = staged(buckets.join(sizes.where("members > 1"), "bucket").select("bucket", "node", "first"), "buckets")
+    full = staged(_full_sets(buckets.select("node").distinct(), nodes, docs, size), "shingle-sets")
     # First each node is compared with the first member of most of its buckets.
     votes = buckets.where("node <> first").groupBy("node", "first").agg(F.count(F.lit(1)).alias("votes"))
     pairs = votes.groupBy(F.col("node").alias("b")).agg(F.max_by("first", F.struct("votes", "first")).alias("a"))
-    pairs = staged(pairs.select("a", "b"), "pairs")
-    tested, links = pairs, staged(_verified(pairs, nodes, docs, size, percent), "links")
+    links = staged(_verified(pairs.select("a", "b"), full, percent), "links")
     roots = connected_components(links)
-    compared = 1
-    buckets = buckets.withColumn("common", F.col("n_shingles"))
-    while True:
-        # Buckets whose members are all connected have nothing left to find.
-        held = relabelled(buckets.withColumn("root", F.col("node")), roots, "root")
-        open_buckets = held.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-        held = held.join(open_buckets.where("low <> high").select("bucket"), "bucket", "left_semi")
-        buckets = staged(held.select("bucket", "node", "n_shingles", "members", "common", "root"), "buckets")
-        most = buckets.agg(F.max("members")).first()[0]
-        if most is None or most <= compared:
-            return roots
-        if compared == 1:
-            buckets = staged(_with_common(buckets.drop("common"), nodes, docs, size, percent), "buckets")
-        compared *= GROWTH
-        # A node has the same place in all its buckets, so near copies that share many meet the same few.
-        place = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) / float(1 << 30)
-        chosen = buckets.where(place * F.col("members") < compared).select(
-            "bucket", *[F.col(name).alias(f"a_{name}") for name in ("node", "n_shingles", "common", "root")]
-        )
-        most_shared = F.least("common", "a_common")
-        possible = most_shared * 100 >= (F.col("n_shingles") + F.col("a_n_shingles") - most_shared) * percent
-        met = buckets.join(chosen, "bucket").where((F.col("root") != F.col("a_root")) & possible)
-        pairs = met.select(F.least("a_node", "node").alias("a"), F.greatest("a_node", "node").alias("b")).distinct()
-        pairs = staged(pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
-        tested = tested.union(pairs)
-        if not pairs.isEmpty():
-            new = _verified(pairs, nodes, docs, size, percent)
-            links = staged(links.union(new), "links")
-            roots = connected_components(links)
-        buckets = buckets.drop("root")
+    # Buckets whose members are all connected have nothing left to find.
+    held = relabelled(buckets.withColumn("root", F.col("node")), roots, "root")
+    unconnected = held.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    buckets = staged(buckets.join(unconnected, "bucket", "left_semi"), "buckets")
+    if buckets.isEmpty():
+        return roots
+    families = connected_components(buckets.select(F.col("first").alias("a"), F.col("node").alias("b")))
+    different = staged(_differences(families.withColumnRenamed("root", "family"), full, percent), "differences")
+    best = different.groupBy("family").agg(F.max("slack").alias("best"), F.max_by("node", F.struct("slack", "node")).alias("a"))
+    different = different.join(staged(best, "best-members"), "family")
+    # Members this close to the core are all linked with the closest one.
+    close = different.where((F.col("slack") + F.col("best") >= 0) & (F.col("node") != F.col("a")))
+    links = staged(links.union(close.select("a", F.col("node").alias("b"))), "links")
+    possible = staged(_possible_links(different, connected_components(links), percent), "pairs")
+    return connected_components(links.union(_verified(possible, full, percent)))
 
 
 def near_duplicates(
@@ -219,7 +231,7 @@ def near_duplicates(
     # Documents with equal sets are one node, so exact copies meet in no bucket.
     usable = sketches.where("node IS NOT NULL AND doc_id IS NOT NULL")
     nodes = usable.groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")
+        F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")
     )
     roots = _links(staged(nodes, "nodes"), docs, shingle_words, percent)
     placed = relabelled(sketches.select("doc_id", "n_shingles", "node", F.col("node").alias("root")), roots, "root")
