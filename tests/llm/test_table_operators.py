@@ -83,15 +83,19 @@ def test_sketches_estimate_similarity():
     assert abs(np.mean(agreeing) - 0.5) < 0.03
 
 
-@pytest.mark.parametrize(("words", "percent"), [(3, 85), (5, 80)])
-def test_near_duplicates_equal_brute_force(spark, words, percent):
+@pytest.mark.parametrize(
+    ("words", "percent", "originals", "copies", "edits"),
+    [(3, 85, 25, 8, 5), (5, 80, 25, 8, 5), (3, 85, 5, 60, 14)],
+    ids=["three-words", "five-words", "many-just-below-the-threshold"],
+)
+def test_near_duplicates_equal_brute_force(spark, words, percent, originals, copies, edits):
     chance = random.Random(11)
-    base = [[f"w{chance.randrange(500)}" for _ in range(chance.choice([2, 40, 150]))] for _ in range(25)]
+    base = [[f"w{chance.randrange(500)}" for _ in range(chance.choice([2, 40, 150]))] for _ in range(originals)]
     texts = [None, "", " \t", "one", "One", "ONE"]
     for text in base:
-        for _ in range(8):
+        for _ in range(copies):
             copy = list(text)
-            for _ in range(chance.randrange(5)):
+            for _ in range(chance.randrange(edits)):
                 copy[chance.randrange(len(copy))] = f"x{chance.randrange(9)}"
             texts.append(" ".join(copy))
     docs = spark.createDataFrame([*enumerate(texts), (None, "one")], "doc_id long, text string").selectExpr("*", "1 AS node")
