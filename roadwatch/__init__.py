@@ -7,7 +7,7 @@ function that works on batch input; the ``streaming`` package runs the same repo
 long-running queries over arriving files.
 """
 
-from roadwatch.operators.fines import speed_fines, speed_fines_by_segment_hour
+from roadwatch.operators.fines import segment_speed_profile, speed_fines, speed_fines_by_segment_hour
 from roadwatch.operators.quality import (
     distinct_vehicles_per_segment_approx,
     duplicate_reports,
@@ -45,6 +45,7 @@ __all__ = [
     "out_of_range_reports",
     "quarantine_report_lines",
     "report_file_summary",
+    "segment_speed_profile",
     "speed_fines",
     "speed_fines_by_segment_hour",
     "stop_windows",

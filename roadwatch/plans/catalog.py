@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadwatch.operators import fines, quality, stops, summary, trips
-from roadwatch.plans.batch_job import run_reports
+from roadwatch.plans.batch_job import run_reports, write_report_line_tables
 from roadwatch.session import scratch_folder
 from roadwatch.sources import report_lines as lines_mod
 from roadwatch.sources.tables import read_control_zones, read_position_reports, read_report_lines
@@ -39,6 +39,11 @@ def speed_fines_by_segment_hour(spark: SparkSession, tables_dir: str) -> DataFra
     return fines.speed_fines_by_segment_hour(_reports(spark, tables_dir))
 
 
+def segment_speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reported speeds per highway, direction, segment and hour."""
+    return fines.segment_speed_profile(_reports(spark, tables_dir))
+
+
 def zone_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips through the main control zone."""
     return trips.zone_trips(_reports(spark, tables_dir))
@@ -106,8 +111,9 @@ def ingest_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid report lines, parsed."""
-    return lines_mod.clean_report_lines(_lines(spark, tables_dir))
+    """Valid report lines, parsed and written as a table, with the invalid ones in a quarantine table beside it."""
+    positions, _ = write_report_line_tables(spark, _lines(spark, tables_dir), scratch_folder(spark, "clean-lines"))
+    return positions
 
 
 def quarantine_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

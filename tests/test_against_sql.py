@@ -17,6 +17,7 @@ from tests.conftest import norm
 PAIRS = {
     "speed_fines": (catalog.speed_fines, fines.SPEED_FINES_SQL),
     "speed_fines_by_segment_hour": (catalog.speed_fines_by_segment_hour, fines.SPEED_FINES_BY_SEGMENT_HOUR_SQL),
+    "segment_speed_profile": (catalog.segment_speed_profile, fines.SEGMENT_SPEED_PROFILE_SQL),
     "zone_trips": (catalog.zone_trips, trips.ZONE_TRIPS_SQL),
     "trip_average_speeds": (catalog.trip_average_speeds, trips.TRIP_AVERAGE_SPEEDS_SQL),
     "avg_speed_fines": (catalog.avg_speed_fines, trips.AVG_SPEED_FINES_SQL),
