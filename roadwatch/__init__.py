@@ -8,6 +8,7 @@ long-running queries over arriving files.
 """
 
 from roadwatch.operators.fines import segment_speed_profile, speed_fines, speed_fines_by_segment_hour
+from roadwatch.operators.journeys import origin_destination_journeys, shared_vehicle_ids
 from roadwatch.operators.quality import (
     distinct_vehicles_per_segment_approx,
     duplicate_reports,
@@ -18,6 +19,7 @@ from roadwatch.operators.summary import vehicle_violation_summary
 from roadwatch.operators.trips import (
     avg_speed_fines,
     avg_speed_fines_by_zone,
+    contradicted_avg_speed_fines,
     trip_average_speeds,
     trip_speed_quantiles_approx,
     vehicle_trip_counts,
@@ -38,14 +40,17 @@ __all__ = [
     "avg_speed_fines",
     "avg_speed_fines_by_zone",
     "clean_report_lines",
+    "contradicted_avg_speed_fines",
     "distinct_vehicles_per_segment_approx",
     "duplicate_reports",
     "ingest_report_lines",
     "late_zone_reports",
+    "origin_destination_journeys",
     "out_of_range_reports",
     "quarantine_report_lines",
     "report_file_summary",
     "segment_speed_profile",
+    "shared_vehicle_ids",
     "speed_fines",
     "speed_fines_by_segment_hour",
     "stop_windows",

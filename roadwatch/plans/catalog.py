@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadwatch.operators import fines, quality, stops, summary, trips
+from roadwatch.operators import fines, journeys, quality, stops, summary, trips
 from roadwatch.plans.batch_job import run_reports, write_report_line_tables
 from roadwatch.session import scratch_folder
 from roadwatch.sources import report_lines as lines_mod
@@ -59,6 +59,21 @@ def avg_speed_fines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trips.avg_speed_fines(_reports(spark, tables_dir))
 
 
+def contradicted_avg_speed_fines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average-speed fines above every speed that the vehicle reported on the trip."""
+    return trips.contradicted_avg_speed_fines(_reports(spark, tables_dir))
+
+
+def origin_destination_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Journeys per highway, direction, entry and exit segment."""
+    return journeys.origin_destination_journeys(_reports(spark, tables_dir))
+
+
+def shared_vehicle_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicle ids that are on several highways at once."""
+    return journeys.shared_vehicle_ids(_reports(spark, tables_dir))
+
+
 def avg_speed_fines_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average-speed fines of every zone of the zone table."""
     zones = read_control_zones(spark, f"{tables_dir.rstrip('/')}/control_zones.parquet")

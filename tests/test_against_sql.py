@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from roadwatch.operators import fines, quality, stops, summary, trips
+from roadwatch.operators import fines, journeys, quality, stops, summary, trips
 from roadwatch.plans import catalog
 from roadwatch.plans.batch_job import TRAFFIC_REPORTS_QUARANTINE_SQL
 from roadwatch.sources import report_lines
@@ -22,6 +22,9 @@ PAIRS = {
     "trip_average_speeds": (catalog.trip_average_speeds, trips.TRIP_AVERAGE_SPEEDS_SQL),
     "avg_speed_fines": (catalog.avg_speed_fines, trips.AVG_SPEED_FINES_SQL),
     "avg_speed_fines_by_zone": (catalog.avg_speed_fines_by_zone, trips.AVG_SPEED_FINES_BY_ZONE_SQL),
+    "contradicted_avg_speed_fines": (catalog.contradicted_avg_speed_fines, trips.CONTRADICTED_AVG_SPEED_FINES_SQL),
+    "origin_destination_journeys": (catalog.origin_destination_journeys, journeys.ORIGIN_DESTINATION_JOURNEYS_SQL),
+    "shared_vehicle_ids": (catalog.shared_vehicle_ids, journeys.SHARED_VEHICLE_IDS_SQL),
     "accidents": (catalog.accidents, stops.ACCIDENTS_SQL),
     "accident_sites": (catalog.accident_sites, stops.ACCIDENT_SITES_SQL),
     "vehicle_violation_summary": (catalog.vehicle_violation_summary, summary.VEHICLE_VIOLATION_SUMMARY_FROM_REPORTS_SQL),
