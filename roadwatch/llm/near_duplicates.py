@@ -233,12 +233,16 @@ def near_duplicates(
     nodes = usable.groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")
     )
-    roots = _links(staged(nodes, "nodes"), docs, shingle_words, percent)
-    placed = relabelled(sketches.select("doc_id", "n_shingles", "node", F.col("node").alias("root")), roots, "root")
-    smallest = placed.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("smallest"))
+    nodes = staged(nodes, "nodes")
+    roots = _links(nodes, docs, shingle_words, percent)
+    # Ids are settled per distinct text. Both joins read plain tables, so Spark can split a large group in them.
+    owners = relabelled(nodes.select("node", "doc_id", F.col("node").alias("root")), roots, "root")
+    smallest = staged(owners.groupBy("root").agg(F.min("doc_id").alias("smallest")), "smallest-ids")
+    owners = staged(owners.join(smallest, "root").select("node", "smallest"), "owners")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("smallest", "doc_id"))
     return (
-        placed.join(smallest, "root", "left")
+        sketches.select("doc_id", "n_shingles", "node")
+        .join(owners, "node", "left")
         .select("doc_id", "n_shingles", component.alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )
