@@ -1,9 +1,10 @@
 """Finds credentials in texts, with false positives removed by a random forest.
 
 Everything runs as DataFrame expressions and Spark's own forest. A pattern proposes candidates:
-long unbroken strings with a digit, and private-key headers. The forest then judges each by its
-length, its changes between letters and digits, how much of it the corpus's common words cover, the path of
-its document and the words before it. It learns from findings that are labelled true or false.
+whatever is assigned to a name like that of a credential, long unbroken strings with a digit, and
+private-key headers. The forest then judges each by its length, its changes between letters and digits,
+how much of it the corpus's common words cover, the path of its document and what stands before it. It
+learns from findings that are labelled true or false.
 """
 
 from __future__ import annotations
@@ -16,7 +17,22 @@ from pyspark.sql import functions as F
 
 from roadwatch.llm.common import column, staged
 
-CANDIDATE = r"-----BEGIN [A-Z ]*PRIVATE KEY-----|(?<![A-Za-z0-9_+/=-])(?=[A-Za-z0-9_+/=-]{16})[A-Za-z_+/=-]*+[0-9][A-Za-z0-9_+/=-]*+"
+# Names of credentials, and an assignment to one up to where its value starts.
+NAMES = r"(?i:secret|token(?!s)|passw|passphrase|passcode|(?<![a-z])pass(?![a-z])|pwd|(?:api|access|private).?key|auth(?!or(?!iz))|credential)"
+ANNOUNCED = (
+    r"(?<![\w.-])(?:(?i:(?:api|access|private) key)|(?=[\w.-]++[\\\"'`\]]*+[ \t]*+[=:])(?=[\w.-]*?" + NAMES + r")[\w.-]++)"
+    r"[\\\"'`\]]*+[ \t]*+(?::=|=>|==?|:)[ \t]*+(?:(?i:bearer|basic)[ \t]++)?+(?:\\?[\"'`])?+"
+)
+# A value reaches to its closing quotation mark, or else to white space, without punctuation at its end.
+QUOTED = "|".join(rf"(?<=[^\\]{mark})(?:[^{mark}\\\r\n]++|\\[^\r\n])++(?={mark})" for mark in "\"'`")
+UNQUOTED = r"(?:[^\s\"'`&.,;:)\]}>\\]++|&(?![\w.-]++=)|[.,;:)\]}>\\]++(?![\s\"'`]|$))++"
+# Equals signs belong to an unbroken string only as padding at its end.
+UNBROKEN = (
+    r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z0-9_+/-]{14}(?:[A-Za-z0-9_+/-]{2}|[A-Za-z0-9_+/-]?={1,2}(?![^\s\"'`,;)<])))"
+    r"[A-Za-z_+/-]*+[0-9][A-Za-z0-9_+/-]*+(?:={1,2}+(?![^\s\"'`,;)<]))?+"
+)
+PRIVATE_KEY = r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+CANDIDATE = f"{PRIVATE_KEY}|{ANNOUNCED}(?:{QUOTED}|{UNQUOTED})|{UNBROKEN}"
 CONTEXT = 40  # characters before a candidate that are searched for telling words
 
 # Words before a value that announce a credential, and such as announce harmless identifiers.
@@ -24,13 +40,16 @@ SECRET_WORDS = r"(?i)(secret|token|passw|pwd|api.?key|access.?key|auth|credentia
 HARMLESS_WORDS = r"(?i)(sha1|sha256|md5|commit|checksum|digest|etag|uuid|isbn|phone|order|invoice)"
 # Paths that hold examples rather than live credentials.
 EXAMPLE_PATHS = r"(?i)(test|example|sample|fixture|mock|docs?)([/._-]|$)"
-# Formats that providers reserve for credentials, and formats that no credential has.
+# Formats that providers reserve for credentials, formats that no credential has, and what code has in place of one.
 PROVIDER_FORMATS = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|-----BEGIN .*)$"
 HARMLESS_FORMATS = (
     r"^([0-9+/_=-]+|[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|[a-z]+([-_/][a-z]+)*[-_/]?[0-9]{1,4})$"
 )
+PLACEHOLDERS = r"^(\\?[$%{<\[].*|[\w.]+[(\[].*|(?i:none|null|nil|undefined|true|false|str|string|x+|\*+|\.+)|\p{L}{1,3}|[0-9]{1,3})$"
+# Values that also occur as ordinary words or numbers; they are credentials only where they are assigned.
+ORDINARY = r"(?s)^(\p{L}+|[0-9]{1,15}|.{1,5})$"
 
-FEATURES = ["length", "transitions", "coverage", "example_path", "secret_word", "harmless_word", "assigned"]
+FEATURES = ["length", "transitions", "coverage", "example_path", "secret_word", "harmless_word", "assigned", "announced", "quoted"]
 
 
 def common_words(docs: DataFrame, text: str = "text", min_share: float = 0.01) -> list[str]:
@@ -48,18 +67,28 @@ def common_words(docs: DataFrame, text: str = "text", min_share: float = 0.01) -
 def secret_candidates(docs: DataFrame, text: str = "text", path: str = "source", words: list[str] | None = None) -> DataFrame:
     """One row per distinct candidate of a text, with its ``position`` (from 0) and its features.
 
+    A candidate stands where it is assigned to the name of a credential, or else where it first occurs.
     Keeps the columns of ``docs`` but for the text, under the names they have; ``words`` are the dictionary.
     """
     whole = column(text).cast("string")
     others = [column(name) for name in docs.columns if name not in (text, "value", "position", "before", *FEATURES)]
-    found = F.array_distinct(F.regexp_extract_all(whole, F.lit(CANDIDATE), F.lit(0)))
-    rows = docs.where(whole.isNotNull()).select(*others, column(path).cast("string").alias("_path"), whole.alias("_text"), F.explode(found).alias("value"))
-    rows = rows.withColumn("position", F.expr("locate(value, _text)") - 1)
+    passages = F.array_distinct(F.regexp_extract_all(whole, F.lit(CANDIDATE), F.lit(0)))
+    rows = docs.where(whole.isNotNull()).select(*others, column(path).cast("string").alias("_path"), whole.alias("_text"), passages.alias("_passages"))
+    rows = rows.withColumn("value", F.explode(F.array_distinct(F.transform("_passages", _value_of))))
+    # The passage that announces the value, if there is one.
+    announcing = F.filter("_passages", lambda p: p.endswith(F.col("value")) & (p != F.col("value")) & (_value_of(p) == F.col("value")))
+    rows = rows.withColumn("_passage", F.coalesce(F.get(announcing, F.lit(0)), "value"))
+    rows = rows.withColumn("position", F.expr("locate(_passage, _text) - 1 + length(_passage) - length(value)"))
     start = F.greatest(F.col("position") - CONTEXT, F.lit(0))
     rows = rows.withColumn("before", F.substring("_text", start + 1, F.col("position") - start))
     return rows.select(*others, "value", "position", "before", *_features(words or []))
 
 
+def _value_of(passage: Column) -> Column:
+    """A candidate without the assignment before it."""
+    return F.regexp_replace(passage, f"^{ANNOUNCED}(?=.)", "")
+
+
 def _features(words: list[str]) -> list[Column]:
     value, before = F.col("value"), F.col("before")
     changes = F.regexp_count(value, F.lit(r"(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])|(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[a-z])"))
@@ -71,6 +100,8 @@ def _features(words: list[str]) -> list[Column]:
         "secret_word": before.rlike(SECRET_WORDS),
         "harmless_word": before.rlike(HARMLESS_WORDS),
         "assigned": before.rlike(r"[=:]\s*[\"'`]?$"),
+        "announced": F.col("_passage") != value,
+        "quoted": before.rlike(r"[\"'`]$"),
     }
     numbers = {"length": F.length(value), "transitions": changes / F.length(value), "coverage": covered / F.length(value)}
     return [c.cast("double").alias(name) for name, c in {**numbers, **flags}.items()]
@@ -80,10 +111,13 @@ def label_by_format(candidates: DataFrame) -> DataFrame:
     """Labelled findings for a corpus without reviewed ones: those whose format or context leaves no doubt.
 
     A provider's own format, or a value that is assigned to something named like a credential, is a true
-    finding (1); plain numbers, UUIDs and numbered words that aren't are false ones (0). Others get no label.
+    finding (1). False ones (0) are placeholders, common words assigned without quotation marks, and plain
+    numbers, UUIDs and numbered words that aren't assigned. Others get no label.
     """
-    value, announced = F.col("value"), (F.col("secret_word") == 1) & (F.col("assigned") == 1)
-    label = F.when(value.rlike(PROVIDER_FORMATS), 1).when(value.rlike(HARMLESS_FORMATS), 0).when(announced, 1)
+    value, announced = F.col("value"), F.col("announced") == 1
+    prose = announced & (F.col("quoted") == 0) & (F.col("coverage") == 1)
+    label = F.when(value.rlike(PROVIDER_FORMATS), 1).when(value.rlike(PLACEHOLDERS) | prose, 0)
+    label = label.when(announced, 1).when(value.rlike(HARMLESS_FORMATS), 0)
     return candidates.withColumn("is_secret", label).where(F.col("is_secret").isNotNull())
 
 
@@ -128,9 +162,16 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, doc_id: str
     return found.select("doc_id", "position", F.col("value").alias("secret"), F.length("value").alias("length"), "score")
 
 
+def _without(text: Column, secret: Column) -> Column:
+    literal = F.concat(F.lit(r"\Q"), F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    assigned = F.concat(F.lit(f"({ANNOUNCED})"), literal, F.lit(r"(?![\p{L}\p{N}])"))
+    return F.when(secret.rlike(ORDINARY), F.regexp_replace(text, assigned, F.lit("$1[secret]"))).otherwise(F.replace(text, secret, F.lit("[secret]")))
+
+
 def redact_secrets(docs: DataFrame, labelled: DataFrame | None = None, doc_id: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
     """``docs`` with every credential in the texts replaced by ``[secret]``; all rows and columns stay.
 
+    Credentials that are also ordinary words or numbers are replaced only where they are assigned.
     Only documents with a finding are joined with their findings; the others pass through. Rows that share an
     id have the findings of all of them removed; rows without an id pass through unchanged.
     """
@@ -138,7 +179,7 @@ def redact_secrets(docs: DataFrame, labelled: DataFrame | None = None, doc_id: s
     found = found.groupBy(F.col("doc_id").alias("_found_in")).agg(F.collect_set("secret").alias("_secrets"))
     # The longest first, in case one is part of another.
     by_length = F.array_sort("_secrets", lambda a, b: F.length(b) - F.length(a))
-    clean = F.aggregate(by_length, column(text), lambda value, secret: F.replace(value, secret, F.lit("[secret]")))
+    clean = F.aggregate(by_length, column(text), _without)
     joined = docs.join(found, column(doc_id) == F.col("_found_in"), "left")
     kept = [F.when(F.col("_found_in").isNull(), column(c)).otherwise(clean).alias(c) if c == text else column(c) for c in docs.columns]
     return joined.select(*kept)

@@ -132,3 +132,25 @@ def test_secrets_are_found_and_redacted(spark):
     texts = {row.doc_id: row.text for row in clean.collect()}
     assert texts[0] == 'settings: api token = "[secret]" end' and texts[100] == rows[30][1] and texts[200] is None
     assert find_secrets(docs.limit(0)).count() == 0
+
+
+def test_assigned_secrets_of_any_form_are_found(spark):
+    # Made-up credentials, and assignments that hold none.
+    keys = [sha1(b"%d" % i).hexdigest() for i in range(30)]
+    secrets = {
+        1: ('password = "Tr0ub4dor&3" and', "Tr0ub4dor&3"),
+        2: ("DB_PASSWORD=correct-horse.battery, then", "correct-horse.battery"),
+        3: (f"API_KEY={keys[0]}", keys[0]),
+        4: ('{"passphrase": "four words, with commas"}', "four words, with commas"),
+        5: ("the summer; pwd: 'summer'", "summer"),
+        6: ("AWS_SECRET_KEY_NUMBER_2=hunter2", "hunter2"),
+    }
+    harmless = ["token = get_token(user)", "password: str", "secret = ${SECRET}", "password: please ask", "the author: Somebody"]
+    rows = [(i, text) for i, (text, _) in secrets.items()] + [(100 + i, text) for i, text in enumerate(harmless)]
+    rows += [(200 + i, f'please take token = "{key}"') for i, key in enumerate(keys)] + [(300 + i, f"order {10**15 + i * 7919}") for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'src' AS source")
+    found = {row.doc_id: (row.secret, row.position) for row in find_secrets(docs).collect() if row.doc_id < 200 or row.doc_id >= 300}
+    assert found == {i: (secret, text.rindex(secret)) for i, (text, secret) in secrets.items()}
+    clean = {row.doc_id: row.text for row in redact_secrets(docs).collect()}
+    assert clean[1] == 'password = "[secret]" and' and clean[5] == "the summer; pwd: '[secret]'"
+    assert [clean[100 + i] for i in range(len(harmless))] == harmless
