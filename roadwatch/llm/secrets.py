@@ -2,7 +2,7 @@
 
 Everything runs as DataFrame expressions and Spark's own forest. A pattern proposes candidates:
 whatever is assigned to a name like that of a credential, long unbroken strings with a digit, and
-private-key headers. The forest then judges each by its length, its changes between letters and digits,
+private keys from their first line to their last. The forest then judges each by its length, its changes between letters and digits,
 how much of it the corpus's common words cover, the path of its document and what stands before it. It
 learns from findings that are labelled true or false.
 """
@@ -31,8 +31,16 @@ UNBROKEN = (
     r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z0-9_+/-]{14}(?:[A-Za-z0-9_+/-]{2}|[A-Za-z0-9_+/-]?={1,2}(?![^\s\"'`,;)<])))"
     r"[A-Za-z_+/-]*+[0-9][A-Za-z0-9_+/-]*+(?:={1,2}+(?![^\s\"'`,;)<]))?+"
 )
-PRIVATE_KEY = r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
-CANDIDATE = f"{PRIVATE_KEY}|{ANNOUNCED}(?:{QUOTED}|{UNQUOTED})|{UNBROKEN}"
+# A private key reaches to its END line. Where that is missing, it reaches to the end of the base64 lines,
+# which may follow headers and an empty line. Line breaks can also be written as \n.
+BREAK = r"[ \t]*+(?:\r?\n|\r|(?:\\r)?\\n)[ \t]*+"
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+-----END [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+    rf"|(?:[ \t]*+[A-Za-z0-9+/=]{{16,}}+)*+(?:(?:{BREAK}[A-Za-z][A-Za-z-]*+: [^\r\n\\]*+)*+(?:{BREAK}(?={BREAK}))?+"
+    rf"(?:{BREAK}[A-Za-z0-9+/=]++(?=[ \t]*+(?:[\r\n\\\"'`,;]|$)))++)?+)"
+)
+CANDIDATE = f"{PRIVATE_KEY}|{ANNOUNCED}(?:{PRIVATE_KEY}|{QUOTED}|{UNQUOTED})|{UNBROKEN}"
 CONTEXT = 40  # characters before a candidate that are searched for telling words
 
 # Words before a value that announce a credential, and such as announce harmless identifiers.
@@ -41,7 +49,7 @@ HARMLESS_WORDS = r"(?i)(sha1|sha256|md5|commit|checksum|digest|etag|uuid|isbn|ph
 # Paths that hold examples rather than live credentials.
 EXAMPLE_PATHS = r"(?i)(test|example|sample|fixture|mock|docs?)([/._-]|$)"
 # Formats that providers reserve for credentials, formats that no credential has, and what code has in place of one.
-PROVIDER_FORMATS = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|-----BEGIN .*)$"
+PROVIDER_FORMATS = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|-----BEGIN (?s:.*))$"
 HARMLESS_FORMATS = (
     r"^([0-9+/_=-]+|[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|[a-z]+([-_/][a-z]+)*[-_/]?[0-9]{1,4})$"
 )
@@ -158,7 +166,10 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, doc_id: str
     source = docs.select(column(doc_id).alias("doc_id"), column(text).cast("string").alias("text"), column(path).alias("path"))
     candidates = staged(secret_candidates(source, "text", "path", common_words(source)), "secret-candidates")
     forest = learn_secrets(labelled if labelled is not None else label_by_format(candidates))
-    found = judged(candidates, forest).where("score >= 0.5")
+    found = judged(candidates, forest)
+    if labelled is None:  # few documents hold a private key, so the forest may not have learned what it looks like
+        found = found.withColumn("score", F.when(F.col("value").rlike(PROVIDER_FORMATS), 1.0).otherwise(F.col("score")))
+    found = found.where("score >= 0.5")
     return found.select("doc_id", "position", F.col("value").alias("secret"), F.length("value").alias("length"), "score")
 
 

@@ -154,3 +154,21 @@ def test_assigned_secrets_of_any_form_are_found(spark):
     clean = {row.doc_id: row.text for row in redact_secrets(docs).collect()}
     assert clean[1] == 'password = "[secret]" and' and clean[5] == "the summer; pwd: '[secret]'"
     assert [clean[100 + i] for i in range(len(harmless))] == harmless
+
+
+def test_private_keys_are_redacted_whole(spark):
+    # Made-up keys: digests of a counter between the lines of a key file.
+    lines = [sha1(b"%d" % i).hexdigest() for i in range(400)]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    keys = [
+        "\n".join([begin, *lines, "short==", end]),
+        "\n".join([begin, "Proc-Type: 4,ENCRYPTED", "", *lines[:5], "short=="]),
+        "\\n".join([begin, *lines[:5], "short=="]),
+        begin,
+    ]
+    rows = [(i, f"see\n{key}\nand so on") for i, key in enumerate(keys)] + [(10, f'key = "{keys[2]}"'), (11, f'private_key: "{keys[0]}"')]
+    rows += [(100 + i, f'token = "{key}"') for i, key in enumerate(lines[:30])] + [(200 + i, f"order {10**15 + i * 7919}") for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'src' AS source")
+    clean = {row.doc_id: row.text for row in redact_secrets(docs).collect()}
+    assert [clean[i] for i in range(4)] == ["see\n[secret]\nand so on"] * 4 and clean[10] == 'key = "[secret]"'
+    assert clean[11] == 'private_key: "[secret]"'
