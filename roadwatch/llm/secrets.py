@@ -122,11 +122,14 @@ def label_by_format(candidates: DataFrame) -> DataFrame:
     finding (1). False ones (0) are placeholders, common words assigned without quotation marks, and plain
     numbers, UUIDs and numbered words that aren't assigned. Others get no label.
     """
+    return candidates.withColumn("is_secret", _label_by_format()).where(F.col("is_secret").isNotNull())
+
+
+def _label_by_format() -> Column:
     value, announced = F.col("value"), F.col("announced") == 1
     prose = announced & (F.col("quoted") == 0) & (F.col("coverage") == 1)
     label = F.when(value.rlike(PROVIDER_FORMATS), 1).when(value.rlike(PLACEHOLDERS) | prose, 0)
-    label = label.when(announced, 1).when(value.rlike(HARMLESS_FORMATS), 0)
-    return candidates.withColumn("is_secret", label).where(F.col("is_secret").isNotNull())
+    return label.when(announced, 1).when(value.rlike(HARMLESS_FORMATS), 0)
 
 
 def learn_secrets(labelled: DataFrame, training_rows: int = 20_000) -> RandomForestClassificationModel | None:
@@ -147,10 +150,19 @@ def learn_secrets(labelled: DataFrame, training_rows: int = 20_000) -> RandomFor
     return forest.fit(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(chosen))
 
 
-def judged(candidates: DataFrame, forest: RandomForestClassificationModel | None) -> DataFrame:
-    """``candidates`` with ``score``, the forest's probability of a true finding (1 without a forest)."""
+def judged(candidates: DataFrame, forest: RandomForestClassificationModel | None, labelled: DataFrame | None = None) -> DataFrame:
+    """``candidates`` with ``score``, the forest's probability of a true finding.
+
+    Without a forest, values in ``labelled`` score their label. Others score 1 if they have a provider's format
+    or are assigned to something named like a credential, unless ``label_by_format`` calls them false, else 0.
+    """
     if forest is None:
-        return candidates.withColumn("score", F.lit(1.0))
+        score = F.coalesce(_label_by_format(), F.lit(0))
+        if labelled is not None:
+            known = labelled.groupBy(F.col("value").alias("_known")).agg(F.max("is_secret").alias("_label"))
+            candidates = candidates.join(known, F.col("value") == F.col("_known"), "left")
+            score = F.coalesce("_label", score)
+        return candidates.withColumn("score", score.cast("double")).drop("_known", "_label")
     scored = forest.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(candidates))
     return scored.withColumn("score", vector_to_array("probability")[1]).select(*candidates.columns, "score")
 
@@ -166,7 +178,7 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, doc_id: str
     source = docs.select(column(doc_id).alias("doc_id"), column(text).cast("string").alias("text"), column(path).alias("path"))
     candidates = staged(secret_candidates(source, "text", "path", common_words(source)), "secret-candidates")
     forest = learn_secrets(labelled if labelled is not None else label_by_format(candidates))
-    found = judged(candidates, forest)
+    found = judged(candidates, forest, labelled)
     if labelled is None:  # few documents hold a private key, so the forest may not have learned what it looks like
         found = found.withColumn("score", F.when(F.col("value").rlike(PROVIDER_FORMATS), 1.0).otherwise(F.col("score")))
     found = found.where("score >= 0.5")

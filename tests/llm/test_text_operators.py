@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from roadwatch.llm.decontamination import benchmark_leaks, words_of
 from roadwatch.llm.language_id import identify_languages, learn_languages
 from roadwatch.llm.packing import pack_documents
-from roadwatch.llm.secrets import find_secrets, redact_secrets
+from roadwatch.llm.secrets import find_secrets, redact_secrets, secret_candidates
 from roadwatch.llm.token_counts import prefix_token_counts, tokens_of_prefix
 from roadwatch.llm.toxicity import Lexicon, learn_toxicity, score_toxicity
 
@@ -172,3 +172,14 @@ def test_private_keys_are_redacted_whole(spark):
     clean = {row.doc_id: row.text for row in redact_secrets(docs).collect()}
     assert [clean[i] for i in range(4)] == ["see\n[secret]\nand so on"] * 4 and clean[10] == 'key = "[secret]"'
     assert clean[11] == 'private_key: "[secret]"'
+
+
+def test_harmless_strings_alone_are_no_secrets(spark):
+    # Made up: order numbers and digests without any credential among them, then one reviewed digest.
+    rows = [(i, f"order {10**15 + i * 7919} has digest {sha1(b'%d' % i).hexdigest()}") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'src' AS source")
+    assert find_secrets(docs).count() == 0
+    assert {row.text for row in redact_secrets(docs).collect()} == {text for _, text in rows}
+    digest = sha1(b"3").hexdigest()
+    reviewed = secret_candidates(docs).where(f"value = '{digest}'").selectExpr("*", "1 AS is_secret")
+    assert [row.secret for row in find_secrets(docs, reviewed).collect()] == [digest]
