@@ -109,7 +109,7 @@ def _sketched(docs: DataFrame, size: int, threshold: float) -> DataFrame:
 
 
 def _full_sets(used: DataFrame, nodes: DataFrame, docs: DataFrame, size: int) -> DataFrame:
-    """node and shingles for the nodes in ``used``, made again from their texts."""
+    """One row per node in ``used`` with its shingles, made again from the texts; rows can share an id or a text."""
     ids = nodes.join(used, "node", "left_semi").select("doc_id")
     texts = docs.join(ids, "doc_id", "left_semi").select("text")
     schema = StructType([StructField("node", BinaryType()), StructField("shingles", ArrayType(LongType()))])
@@ -122,7 +122,7 @@ def _full_sets(used: DataFrame, nodes: DataFrame, docs: DataFrame, size: int) ->
             values = pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64))
             yield pa.RecordBatch.from_arrays([digests, pa.ListArray.from_arrays(edges, values)], names=schema.names)
 
-    return texts.mapInArrow(sets, schema).join(used, "node", "left_semi")
+    return texts.mapInArrow(sets, schema).join(used, "node", "left_semi").dropDuplicates(["node"])
 
 
 def _verified(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:

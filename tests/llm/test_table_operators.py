@@ -116,3 +116,19 @@ def test_near_duplicates_equal_brute_force(spark, words, percent, originals, cop
     }
     assert [(row.component_id, row.kept) for row in rows if row.doc_id is None] == [(None, True)]
     assert len(shingle_set("a b", 3)) == 1 and near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_repeated_rows_change_no_group(spark):
+    chance = random.Random(11)
+    texts = []
+    for _ in range(5):
+        text = [f"w{chance.randrange(500)}" for _ in range(150)]
+        for _ in range(60):
+            copy = list(text)
+            for _ in range(chance.randrange(14)):
+                copy[chance.randrange(len(copy))] = f"x{chance.randrange(9)}"
+            texts.append(" ".join(copy))
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    once = near_duplicates(docs, 3, 85).collect()
+    repeated = near_duplicates(docs.union(docs).union(docs), 3, 85).collect()
+    assert sorted(repeated) == sorted(once * 3)
