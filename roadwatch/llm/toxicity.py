@@ -8,6 +8,7 @@ terms it is abuse.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
 import re
@@ -24,9 +25,30 @@ STEM_LENGTHS = (4, 5, 6, 7)
 MIN_DOCUMENTS = 4  # toxic documents that a term must occur in, however few there are
 WINDOW = 8  # words on each side of a found term that make up its context
 FUZZY_LENGTH = 5  # shorter terms must be spelled right
-QUOTES = "\"“”„«»‹›"
+# Each quotation mark with those that it closes. Some languages open with the mark that closes in others.
+CLOSES = {'"': '"', "“": "„", "”": "“„”", "«": "»", "»": "«", "‹": "›", "›": "‹"}
 
 _letters = re.compile(r"[^\W\d_]+")
+_marks = re.compile("[\"“”„«»‹›]")
+_opening = re.compile(r'(?<!\w)"|[“„«‹]|(?<![^\s(])[”»›](?=\w)')  # a straight mark after a word may mean inches
+
+
+def quotations(text: str) -> list[tuple[int, int]]:
+    """Where the quotations of a text begin and end, in order. A mark that nothing closes begins none."""
+    found, opened, waiting = [], [], Counter()
+    for mark in _marks.finditer(text):
+        partners = CLOSES.get(mark[0], "")
+        if any(waiting[partner] for partner in partners):
+            while True:
+                start, first = opened.pop()
+                waiting[first] -= 1
+                if first in partners:
+                    break
+            found.append((start, mark.start()))
+        elif _opening.match(text, mark.start()):
+            opened.append((mark.start(), mark[0]))
+            waiting[mark[0]] += 1
+    return sorted(found)
 
 
 @dataclass
@@ -105,16 +127,36 @@ class Scanner:
             return 3
         return 1 + min(found) if found else 0
 
+    def _quoted(self, text: str, tokens: list[str], found: list[int]) -> set[int]:
+        """Those of the ``found`` tokens whose term stands inside a quotation."""
+        spans = quotations(text)
+        if not spans:
+            return set()
+        starts = [token.start() for token in re.finditer(r"\S+", text)]
+        inside, following, end = set(), 0, -1
+        for at in found:
+            words = _letters.finditer(tokens[at])
+            term = next(w for w in words if self._lexicon.edits(w[0]) is not None or self._suspects.edits(w[0]) == 0)
+            place = starts[at] + term.start()
+            while following < len(spans) and spans[following][0] < place:
+                end = max(end, spans[following][1])
+                following += 1
+            if place < end:
+                inside.add(at)
+        return inside
+
     def features(self, text: str) -> list[float]:
-        tokens = text.lower().split()
+        text = text.lower()
+        tokens = text.split()
         codes = bytes(map(self.code, tokens))
         if not codes.strip(b"\0"):
             return [0.0] * len(self.FEATURES)
         exact = misspelled = quoted = crowded = 0
         suspects = []
-        for at in np.flatnonzero(np.frombuffer(codes, np.uint8)).tolist():
-            before, after = tokens[max(0, at - WINDOW) : at], tokens[at + 1 : at + 1 + WINDOW]
-            if self._inside_quotes(before, tokens[at], after):
+        places = np.flatnonzero(np.frombuffer(codes, np.uint8)).tolist()
+        inside = self._quoted(text, tokens, places)
+        for at in places:
+            if at in inside:
                 quoted += 1
                 continue
             exact += codes[at] == 1
@@ -126,11 +168,6 @@ class Scanner:
         counts = np.log1p([exact, misspelled, quoted, crowded, len(suspects), len(set(suspects))]).tolist()
         return [*counts[:4], 100 * found / (len(tokens) + 20), *counts[4:]]
 
-    @staticmethod
-    def _inside_quotes(before: list[str], token: str, after: list[str]) -> bool:
-        opened = any(mark in word for word in [*before, token[:1]] for mark in QUOTES)
-        return opened and any(mark in word for word in [token[1:], *after] for mark in QUOTES)
-
 
 @dataclass(frozen=True)
 class ToxicityModel:

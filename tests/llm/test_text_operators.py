@@ -14,7 +14,7 @@ from roadwatch.llm.language_id import identify_languages, learn_languages
 from roadwatch.llm.packing import pack_documents
 from roadwatch.llm.secrets import find_secrets, redact_secrets, secret_candidates
 from roadwatch.llm.token_counts import prefix_token_counts, tokens_of_prefix
-from roadwatch.llm.toxicity import Lexicon, learn_toxicity, score_toxicity
+from roadwatch.llm.toxicity import Lexicon, Scanner, learn_toxicity, score_toxicity
 
 # Made up for the tests: odd spacing, control strings, scripts outside the vocabularies, null and empty.
 ODD = [None, "", " ", "a  b \n\n c", "<s> x </s><|endoftext|> y", "▁▁x <0x41>", "日本語 😀 é", "don't  we'll\t", "word " * 900, "z" * 3000]
@@ -183,3 +183,17 @@ def test_harmless_strings_alone_are_no_secrets(spark):
     digest = sha1(b"3").hexdigest()
     reviewed = secret_candidates(docs).where(f"value = '{digest}'").selectExpr("*", "1 AS is_secret")
     assert [row.secret for row in find_secrets(docs, reviewed).collect()] == [digest]
+
+
+def test_only_terms_inside_quotations_are_quoted():
+    # Made up: "grumbler" stands for an abusive word.
+    scanner = Scanner(("grumbler",), ())
+    outside = ['"Go away", you grumbler, "now"', "“Go away”, you grumbler, “now”", "„Geh“, du grumbler, „jetzt“", "»Geh«, du grumbler, »jetzt«"]
+    outside += ["« Va », toi grumbler, « vite »", 'a 5" pipe, grumbler, of 6" width', '"Go"—grumbler "now"', 'grumbler "', "grumbler"]
+    inside = ['they said "you grumbler" then', '"grumbler"', "“he said “go” you grumbler”", "»du grumbler«", '"' + "word " * 30 + "grumbler " + "word " * 30 + '"']
+    inside += ['a 5" pipe and "a grumbler"', "« toi grumbler »", "”en grumbler”"]
+    exact, quoted = Scanner.FEATURES.index("exact"), Scanner.FEATURES.index("quoted")
+    for texts, expected in ((outside, (True, False)), (inside, (False, True))):
+        for text in texts:
+            features = scanner.features(text)
+            assert (features[exact] > 0, features[quoted] > 0) == expected, text
