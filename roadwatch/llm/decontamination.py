@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 import xxhash
 
 from roadwatch.llm.common import column
@@ -38,16 +38,19 @@ def words_of(text: str) -> list[str]:
 
 
 class LeakIndex:
-    """The benchmark items of one pass, ready to be compared with documents."""
+    """The benchmark items of one pass, ready to be compared with documents.
 
-    def __init__(self, items: list[tuple], threshold: float):
+    ``total`` is the number of items in the whole benchmark, and ``shared`` has the hashes of the shingles
+    that several of them hold, in order, and how many do. So an item's weights don't depend on its pass.
+    """
+
+    def __init__(self, items: list[tuple], threshold: float, total: int, shared: tuple[np.ndarray, np.ndarray]):
         self.threshold, self.items = threshold, []
         for item_id, text in items:
             if words := words_of(text or ""):
                 self.items.append((item_id, words, Counter(self._shingles(words))))
-        spread = Counter(shingle for _, _, shingles in self.items for shingle in shingles)
-        self._top = math.log(1 + len(self.items))
-        self._weights = {shingle: math.log(1 + len(self.items) / n) for shingle, n in spread.items()}
+        self._total, self._shared = total, shared
+        self._weight = lru_cache(1 << 19)(self._weight_of)
         self.vocabulary = {word: i for i, word in enumerate(sorted({w for _, words, _ in self.items for w in words}))}
         self.word_number = lru_cache(1 << 19)(self._word_number)
         #: Where each shingle of the items stands: (item, words before it).
@@ -90,8 +93,12 @@ class LeakIndex:
         word = _not_word.sub("", raw)
         return self.vocabulary.get(word, -1) if word else -2
 
-    def _weight(self, shingle: tuple) -> float:
-        return self._weights.get(shingle, self._top)
+    def _weight_of(self, shingle: tuple) -> float:
+        """The rarer a shingle is in the benchmark, the more it weighs."""
+        hashes, holders = self._shared
+        hashed = np.uint64(_shingle_hash(shingle))
+        at = np.searchsorted(hashes, hashed)
+        return math.log(1 + self._total / (int(holders[at]) if at < len(hashes) and hashes[at] == hashed else 1))
 
     def simhash(self, shingles: Counter) -> int:
         votes = np.zeros(64)
@@ -155,6 +162,26 @@ def _shingle_hash(shingle: tuple) -> int:
     return xxhash.xxh3_64_intdigest(" ".join(shingle))
 
 
+def _spread(items: DataFrame) -> tuple[int, tuple[np.ndarray, np.ndarray]]:
+    """How many distinct items have words, and the hashes of shingles in several items with their numbers of items."""
+
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: list[int | None] = []
+            for text in batch.column(0).to_pylist():
+                if words := words_of(text or ""):
+                    hashed = {_shingle_hash(shingle) for shingle in LeakIndex._shingles(words)}
+                    found += [None, *np.array([*hashed], np.uint64).view(np.int64).tolist()]  # the null counts the item
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], names=["shingle"])
+
+    shingles = items.distinct().select("text").mapInArrow(hashes, StructType([StructField("shingle", LongType())]))
+    counts = shingles.groupBy("shingle").count().where("count > 1 OR shingle IS NULL").toArrow()
+    own = counts.filter(counts["shingle"].is_null())["count"].to_pylist()
+    several = counts.filter(counts["shingle"].is_valid())
+    values, holders = several["shingle"].to_numpy().view(np.uint64), several["count"].to_numpy()
+    order = np.argsort(values)
+    return sum(own), (values[order], holders[order])
+
 
 def benchmark_leaks(
     docs: DataFrame,
@@ -186,18 +213,19 @@ def benchmark_leaks(
         ]
     )
     passes = max(1, math.ceil(items.count() / ITEMS_PER_PASS))
+    spread = spark.sparkContext.broadcast(_spread(items))
     found = None
     for number in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
         rows = spark.sparkContext.broadcast([tuple(row) for row in part.distinct().collect()])
-        leaks = source.mapInArrow(_search(rows, threshold, schema), schema)
+        leaks = source.mapInArrow(_search(rows, spread, threshold, schema), schema)
         found = leaks if found is None else found.unionByName(leaks)
     return found
 
 
-def _search(rows, threshold: float, schema: StructType):
+def _search(rows, spread, threshold: float, schema: StructType):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = LeakIndex(rows.value, threshold)
+        index = LeakIndex(rows.value, threshold, *spread.value)
         for batch in batches:
             at, found = [], []
             for i, value in enumerate(batch.column(1).to_pylist()):

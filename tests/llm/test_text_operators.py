@@ -9,6 +9,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+from roadwatch.llm import decontamination
 from roadwatch.llm.decontamination import benchmark_leaks, words_of
 from roadwatch.llm.language_id import identify_languages, learn_languages
 from roadwatch.llm.packing import pack_documents
@@ -197,3 +198,18 @@ def test_only_terms_inside_quotations_are_quoted():
         for text in texts:
             features = scanner.features(text)
             assert (features[exact] > 0, features[quoted] > 0) == expected, text
+
+
+def test_similarity_of_leaks_is_the_same_in_any_number_of_passes(spark, monkeypatch):
+    words = [f"w{i}" for i in range(50)]
+    items = [(i, " ".join(words)) for i in range(2)] + [(10 + i, " ".join([*words[:20], *(f"x{i}y{k}" for k in range(30))])) for i in range(6)]
+    docs = spark.createDataFrame([(1, " ".join([*words[:25], "other", *words[26:]])), (2, items[3][1])], "doc_id long, text string")
+    items = spark.createDataFrame([*items, items[0], (20, None), (21, "")], "item_id long, text string")
+
+    def found():
+        rows = benchmark_leaks(docs, items, threshold=0.3).collect()
+        return {(row.doc_id, row.item_id): round(row.similarity, 9) for row in rows}
+
+    together = found()
+    monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", 2)
+    assert found() == together and {(1, 0), (1, 1), (2, 11)} <= set(together)
