@@ -116,19 +116,20 @@ def learn_languages(
 ) -> LanguageModel | None:
     """Trains on excerpts of at most ``training_bytes`` bytes from about ``training_rows`` documents.
 
-    Every language gets an equal share of the sample, chosen by a hash of the text. Rows without
-    text or language are ignored; without any row there is no model (None).
+    Every language gets an equal share of the sample, chosen by a hash of the text. Copies of a text count
+    once. Rows without text or language are ignored; without any row there is no model (None).
     """
     rows = docs.select(column(text).alias("text"), column(language).cast("string").alias("lang"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
+    texts = rows.select("lang", F.xxhash64("text").alias("text")).distinct()
+    counts = {row["lang"]: row["count"] for row in texts.groupBy("lang").count().collect()}
     if not counts:
         return None
     languages = tuple(sorted(counts))
     share = F.lit(0.0)
     for name, count in counts.items():
         share = F.when(F.col("lang") == name, F.lit(min(1.0, training_rows / len(counts) / count))).otherwise(share)
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
+    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003).distinct()
     start = F.pmod(F.hash("text"), F.greatest(F.length("text") - training_bytes, F.lit(0)) + 1) + 1
     sample = chosen.select("lang", F.substr("text", start, F.lit(training_bytes)).alias("text"))
     sample = sample.orderBy(F.xxhash64("text"), "text", "lang").limit(2 * training_rows).collect()

@@ -213,3 +213,11 @@ def test_similarity_of_leaks_is_the_same_in_any_number_of_passes(spark, monkeypa
     together = found()
     monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", 2)
     assert found() == together and {(1, 0), (1, 1), (2, 11)} <= set(together)
+
+
+def test_languages_with_many_copies_are_learned(spark):
+    rows = [("alpha beta gamma delta " * 3 + str(i), "one") for i in range(40)]
+    rows += [("ñandú über çedille " * 3 + str(i % 5), "two") for i in range(2000)]
+    model = learn_languages(spark.createDataFrame(rows, "text string, lang string"), training_rows=80, steps=60)
+    tests = spark.createDataFrame([(1, "gamma beta alpha"), (2, "über ñandú")], "id int, text string")
+    assert [row.lang_pred for row in identify_languages(tests, model).orderBy("id").collect()] == ["one", "two"]
