@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from roadwatch.llm import warc
 from roadwatch.llm.decontamination import benchmark_leaks
 from roadwatch.llm.language_id import identify_languages, learn_languages
+from roadwatch.llm.line_dedup import LineIndex, drop_repeated_lines
+from roadwatch.llm.merkle import leaf_digest, merkle_manifest
 from roadwatch.llm.near_duplicates import near_duplicates
 from roadwatch.llm.packing import pack_documents
 from roadwatch.llm.secrets import find_secrets
+from roadwatch.llm.source_audit import source_divergence
 from roadwatch.llm.token_counts import prefix_token_counts
 from roadwatch.llm.toxicity import learn_toxicity, score_toxicity
 from roadwatch.llm.vector_search import quantized, top_inner_products
@@ -92,3 +95,27 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose three-word shingles are at least 85 percent similar."""
     return near_duplicates(_table(spark, folder, "documents"), shingle_words=3, percent=85)
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of each document without the lines that three or more documents hold."""
+    docs, index = _table(spark, folder, "documents").select("doc_id", "text"), LineIndex(spark, scratch_folder(spark, "line-index"))
+    index.insert(docs)
+    kept = drop_repeated_lines(docs, index)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The Merkle manifest of the documents, checked against a copy in which one document in seven has a wrong length."""
+    docs = _table(spark, folder, "documents")
+    altered = F.when(_fold(F.col("doc_id"), 7) == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+
+    def leaf(n_chars: Column) -> Column:
+        return leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    return merkle_manifest(docs, leaf(F.col("n_chars")), checked=leaf(altered))
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and the words that mark each one."""
+    return source_divergence(_table(spark, folder, "documents"))
