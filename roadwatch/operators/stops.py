@@ -16,6 +16,8 @@ time with itself; large multiplicities are expanded in chunks spread over the cl
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,7 +80,13 @@ def _expand_tail(tail: Column, k: int) -> Column:
     )
 
 
-def _standstill_seconds(reports: DataFrame, k: int, bucket_seconds: int) -> DataFrame:
+def spot_seconds(reports: DataFrame, *keys: str) -> DataFrame:
+    """How many standstill reports each spot (and each of ``keys``) has in each second, as ``c``."""
+    stopped = reports.where(F.col("spd") == 0).select(*SPOT, *keys, "time")
+    return stopped.groupBy(*SPOT, *keys, "time").agg(F.count(F.lit(1)).alias("c"))
+
+
+def _standstill_seconds(per_second: DataFrame, k: int, bucket_seconds: int, spot: Sequence[str] = SPOT) -> DataFrame:
     """Per spot and second: ``time``, its count ``c`` and ``prev``, the last ``k`` standstill times before it.
 
     Windows run per ``(spot, time bucket)`` over at most ``bucket_seconds`` rows. The last ``k``
@@ -87,35 +95,35 @@ def _standstill_seconds(reports: DataFrame, k: int, bucket_seconds: int) -> Data
     """
     if bucket_seconds <= 0:
         raise ValueError("bucket_seconds must be positive")
-    stopped = reports.where(F.col("spd") == 0).select(*SPOT, "time")
-    per_second = stopped.groupBy(*SPOT, "time").agg(F.count(F.lit(1)).alias("c"))
     if k == 0:
         return per_second.withColumn("prev", F.array().cast("array<int>"))
     per_second = per_second.withColumn("_bucket", floor_div(F.col("time"), bucket_seconds))
-    in_bucket = Window.partitionBy(*SPOT, "_bucket").orderBy("time")
+    in_bucket = Window.partitionBy(*spot, "_bucket").orderBy("time")
     inner = F.concat(*[_repeat(F.lag("time", j).over(in_bucket), F.lag("c", j).over(in_bucket), k) for j in range(k, 0, -1)])
     ranked = per_second.select(
-        *SPOT, "_bucket", "time", "c", inner.alias("_inner"), F.lead("time", k).over(in_bucket).isNull().alias("_tail")
+        *spot, "_bucket", "time", "c", inner.alias("_inner"), F.lead("time", k).over(in_bucket).isNull().alias("_tail")
     )
     # The last k seconds of every bucket, and the last k standstill times before every bucket.
     tails = (
         ranked.where("_tail")
-        .groupBy(*SPOT, "_bucket")
+        .groupBy(*spot, "_bucket")
         .agg(F.array_sort(F.collect_list(F.struct("time", "c"))).alias("tail"))
     )
-    buckets = Window.partitionBy(*SPOT).orderBy("_bucket")
+    buckets = Window.partitionBy(*spot).orderBy("_bucket")
     carried = F.concat(*[_expand_tail(F.lag("tail", j).over(buckets), k) for j in range(k, 0, -1)])
-    carry = tails.select(*SPOT, "_bucket", _last(carried, k).alias("_carry"))
-    joined = join_back(ranked, carry, [*SPOT, "_bucket"], "left")
+    carry = tails.select(*spot, "_bucket", _last(carried, k).alias("_carry"))
+    joined = join_back(ranked, carry, [*spot, "_bucket"], "left")
     earlier = F.concat(F.coalesce(F.col("_carry"), F.array().cast("array<int>")), F.col("_inner"))
-    return joined.select(*SPOT, "time", "c", _last(earlier, k).alias("prev"))
+    return joined.select(*spot, "time", "c", _last(earlier, k).alias("prev"))
 
 
-def accidents(reports: DataFrame, stop_reports: int = STOP_REPORTS, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """Accident rows ``time1, time2, vid, xway, seg, dir, pos``, a multiset of ``max(0, n - 3)`` per spot."""
+def accident_counts(
+    per_second: DataFrame, stop_reports: int = STOP_REPORTS, bucket_seconds: int = BUCKET_SECONDS, spot: Sequence[str] = SPOT
+) -> DataFrame:
+    """Accident rows ``time1, time2`` and the spot, with ``n``, how often to count each, from ``spot_seconds``."""
     _check_stop_reports(stop_reports)
     k = stop_reports - 1
-    prev = _standstill_seconds(reports, k, bucket_seconds)
+    prev = _standstill_seconds(per_second, k, bucket_seconds, spot)
     n_prev = F.greatest(F.least(F.size("prev"), F.size("prev") + F.col("c") - F.lit(k)), F.lit(0))
     # One part per earlier time paired with this second (one row each), and one part for this
     # second paired with itself, repeated c - k times.
@@ -125,9 +133,14 @@ def accidents(reports: DataFrame, stop_reports: int = STOP_REPORTS, bucket_secon
     same = F.when(
         F.col("c") > k, F.array(F.struct(F.col("time").alias("time1"), (F.col("c") - F.lit(k)).cast("bigint").alias("n")))
     ).otherwise(F.array().cast("array<struct<time1:int,n:bigint>>"))
-    parts = prev.select(*SPOT, F.col("time").alias("time2"), F.explode(F.concat(from_earlier, same)).alias("p"))
-    parts = parts.select("p.time1", "time2", *SPOT, "p.n")
-    return repeat_rows(parts, "n", ["time1", "time2", *SPOT])
+    parts = prev.select(*spot, F.col("time").alias("time2"), F.explode(F.concat(from_earlier, same)).alias("p"))
+    return parts.select("p.time1", "time2", *spot, "p.n")
+
+
+def accidents(reports: DataFrame, stop_reports: int = STOP_REPORTS, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Accident rows ``time1, time2, vid, xway, seg, dir, pos``, a multiset of ``max(0, n - 3)`` per spot."""
+    counts = accident_counts(spot_seconds(reports), stop_reports, bucket_seconds)
+    return repeat_rows(counts, "n", ["time1", "time2", *SPOT])
 
 
 def stop_windows(reports: DataFrame, stop_reports: int = STOP_REPORTS, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
@@ -139,7 +152,7 @@ def stop_windows(reports: DataFrame, stop_reports: int = STOP_REPORTS, bucket_se
     """
     _check_stop_reports(stop_reports)
     k = stop_reports - 1
-    prev = _standstill_seconds(reports, k, bucket_seconds)
+    prev = _standstill_seconds(spot_seconds(reports), k, bucket_seconds)
     size = F.size("prev")
 
     def copy(j: Column) -> Column:

@@ -9,9 +9,12 @@ cluster's shared checkpoint folder (``spark.checkpoint.dir``) and return what th
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roadwatch.operators import fines, journeys, quality, stops, summary, trips
+from roadwatch.operators import fines, journeys, quality, standstills, stops, summary, trips
 from roadwatch.plans.batch_job import run_reports, write_report_line_tables
+from roadwatch.plans.revisions import delivery_slot
+from roadwatch.plans.revisions import report_revisions as revisions_of
 from roadwatch.session import scratch_folder
 from roadwatch.sources import report_lines as lines_mod
 from roadwatch.sources.tables import read_control_zones, read_position_reports, read_report_lines
@@ -95,6 +98,11 @@ def accident_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stops.accident_sites(_reports(spark, tables_dir))
 
 
+def stop_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each standstill at an accident site lasted."""
+    return standstills.stop_durations(_reports(spark, tables_dir))
+
+
 def accidents_arrival_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accident rows from count windows in arrival order of the report lines."""
     return stops.accidents_in_arrival_order(lines_mod.clean_report_lines(_lines(spark, tables_dir)))
@@ -146,6 +154,12 @@ def late_zone_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines_mod.late_zone_reports(_lines(spark, tables_dir))
 
 
+def report_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each half-hour delivery of report files adds to the three reports or takes back."""
+    clean = lines_mod.clean_report_lines(_lines(spark, tables_dir))
+    return revisions_of(clean.withColumn("slot", delivery_slot(F.col("file_name"))))
+
+
 def traffic_reports_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The strict report job over the report lines; fails when any line is invalid."""
     return run_reports(spark, _lines_path(tables_dir), scratch_folder(spark, "reports"), input_format="lines")

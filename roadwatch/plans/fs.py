@@ -36,3 +36,9 @@ def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names an existing file rather than a folder."""
     p, fs = hadoop_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of what lies directly in the folder ``path``; none if it doesn't exist."""
+    p, fs = hadoop_path(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
