@@ -216,6 +216,15 @@ def stream_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_report_csv(spark, "accident", _stream_once(spark, _reports_path(tables_dir), ("accident",)))
 
 
+def stream_accident_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warnings to vehicles that drive towards an accident, found by a stream."""
+    from roadwatch.streaming import jobs
+
+    base = scratch_folder(spark, "stream")
+    jobs.await_all(jobs.accident_alert_jobs(spark, _reports_path(tables_dir), f"{base}/out", f"{base}/checkpoint", once=True))
+    return spark.read.parquet(f"{base}/out/alerts.parquet")
+
+
 def stream_zone_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closed zone trips emitted by a stream."""
     out = _stream_once(spark, _reports_path(tables_dir), ("zone_trips",))

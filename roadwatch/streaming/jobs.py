@@ -21,7 +21,9 @@ from pyspark.sql.streaming import StreamingQuery
 from roadwatch.constants import HOUR_LATENESS_SECONDS, REPORT_COLUMNS, TRIP_LATENESS_SECONDS
 from roadwatch.sources.csv_sink import REPORT_LAYOUTS, layout
 from roadwatch.sources.report_lines import parse_report_lines
+from roadwatch.streaming.alerts import HOLD_SECONDS, LATENESS_SECONDS, REACH, accident_alert_stream
 from roadwatch.streaming.reports import (
+    ACCIDENT_COLUMNS,
     accident_stream,
     avg_speed_fine_stream,
     hourly_speed_fine_count_stream,
@@ -145,6 +147,41 @@ def position_report_jobs(
     return queries
 
 
+def accident_alert_jobs(
+    spark: SparkSession,
+    source_path: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    hold_seconds: int = HOLD_SECONDS,
+    reach: int = REACH,
+    lateness_seconds: int = LATENESS_SECONDS,
+    once: bool = False,
+    max_files_per_trigger: int | None = None,
+    interval: str = TRIGGER_INTERVAL,
+) -> list[StreamingQuery]:
+    """Warn vehicles ahead of accidents: ``accidents.parquet`` by one query, ``alerts.parquet`` by another.
+
+    The second reads the accidents through the first one's sink log, so that a restart of either
+    neither loses nor repeats an alert. With ``once``, the accidents are complete before it starts.
+    """
+
+    def positions() -> DataFrame:
+        return position_report_stream(spark, source_path, max_files_per_trigger)
+
+    found = _dir(output_dir, "accidents.parquet")
+    first = write_parquet_stream(accident_stream(positions()), "accidents.parquet", output_dir, checkpoint_dir, once, interval)
+    if once:
+        await_all([first])
+    else:
+        _wait_for_sink_log(spark, found)
+    _ensure_table(spark, found)
+    schema = ", ".join(f"{name} int" for name in ACCIDENT_COLUMNS)
+    alerts = accident_alert_stream(
+        positions(), spark.readStream.schema(schema).parquet(found), hold_seconds, reach, lateness_seconds
+    )
+    return [first, write_parquet_stream(alerts, "alerts.parquet", output_dir, checkpoint_dir, once, interval)]
+
+
 def _parsed_lines(spark: SparkSession, input_path: str, input_format: str, max_files: int | None) -> DataFrame:
     return parse_report_lines(report_line_stream(spark, input_path, input_format, max_files))
 
@@ -241,6 +278,7 @@ def _ensure_table(spark: SparkSession, path: str) -> None:
 
 
 __all__ = [
+    "accident_alert_jobs",
     "await_all",
     "finish_input",
     "ingest_report_line_jobs",

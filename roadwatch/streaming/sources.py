@@ -111,9 +111,10 @@ def write_end_marker(spark: SparkSession, control_dir: str) -> None:
     marker.coalesce(1).write.mode("append").parquet(f"{control_dir.rstrip('/')}/marker-{uuid.uuid4().hex}")
 
 
-def event_time(is_end: Column) -> Column:
+def event_time(is_end: Column, time: Column | None = None) -> Column:
     """The timestamp that moves a stream's watermark: shifted seconds, or for a marker row the end."""
-    return F.timestamp_seconds(F.when(is_end, F.lit(END_SECONDS)).otherwise(F.col("time").cast("bigint") + TIME_SHIFT))
+    time = F.col("time") if time is None else time
+    return F.timestamp_seconds(F.when(is_end, F.lit(END_SECONDS)).otherwise(time.cast("bigint") + TIME_SHIFT))
 
 
 def prepare_control_folder(spark: SparkSession, control_dir: str) -> None:
