@@ -8,7 +8,6 @@ its windows, weighted by the bytes that they hold.
 from __future__ import annotations
 
 from dataclasses import dataclass
-import re
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +22,6 @@ FILTERS = 16
 WINDOW = 256
 BLOCK = 256  # windows that are computed at once
 
-_letter = re.compile(r"[^\W\d_]")
-
-
 def windows_of(data: bytes) -> np.ndarray:
     """All bytes as rows of ``WINDOW``, each followed by the next ones that a filter reaches; zeros fill up."""
     n, reach = max(1, -(-len(data) // WINDOW)), max(WIDTHS) - 1
@@ -159,7 +155,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text: str =
     def compute(texts: list) -> list[pa.Array]:
         network, tables = shared.value
         names, scores = ["und"] * len(texts), [0.0] * len(texts)
-        known = [i for i, value in enumerate(texts) if network and value and _letter.search(value)]
+        known = [i for i, value in enumerate(texts) if network and value and any(map(str.isalpha, value))]
         waiting, owners, size = [], [], 0
         totals, weights = np.zeros((len(texts), len(network.languages) if network else 0)), np.zeros(len(texts))
 

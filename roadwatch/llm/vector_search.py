@@ -76,9 +76,12 @@ class TopK:
         ids, vectors = ids[by_id], vectors[by_id]
         scores = vectors @ self.queries.T  # integers below 2**53, so exact
         scores[ids[:, None] == self.ids] = -np.inf
-        # One number orders by score and then by smaller id, so equal scores need no special care.
-        order = scores * len(ids) - np.arange(len(ids))[:, None]
-        best = np.argpartition(-order, self.k - 1, axis=0)[: self.k] if len(ids) > self.k else np.argsort(-order, axis=0)
+        places = np.arange(len(ids))[:, None]
+        if len(ids) > self.k and lengths.max() * self._lengths.max() * len(ids) < 2**52:
+            # One number orders by score and then by smaller id, so equal scores need no special care.
+            best = np.argpartition(places - scores * len(ids), self.k - 1, axis=0)[: self.k]
+        else:
+            best = np.lexsort((np.broadcast_to(places, scores.shape), -scores), axis=0)[: self.k]
         scores = np.concatenate([self.scores, np.take_along_axis(scores, best, axis=0)])
         found = np.concatenate([self.found, ids[best]])
         ranked = np.lexsort((found, -scores), axis=0)[: self.k]

@@ -116,6 +116,8 @@ def test_languages(spark):
     assert [row.lang_pred for row in found] == ["one", "two", "und", "und", "und"]
     assert learn_languages(docs.limit(0)) is None
     assert {row.lang_pred for row in identify_languages(docs, None).collect()} == {"und"}
+    numerals = spark.createDataFrame([("½ ² ①",), ("12 _",)], "text string")
+    assert {row.lang_pred for row in identify_languages(numerals, model).collect()} == {"und"}
 
 
 def test_secrets_are_found_and_redacted(spark):
