@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 import xxhash
 
-from roadwatch.llm.common import append_from_text, column, staged
+from roadwatch.llm.common import append_from_text, column, slices, staged
 from roadwatch.llm.components import connected_components, relabelled
 
 BANDS = 32
@@ -115,7 +115,7 @@ def _full_sets(used: DataFrame, nodes: DataFrame, docs: DataFrame, size: int) ->
     schema = StructType([StructField("node", BinaryType()), StructField("shingles", ArrayType(LongType()))])
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, 0)):
             found = [shingle_set(text, size) for text in batch.column(0).to_pylist()]
             digests = pa.array([xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in found], pa.binary())
             edges = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
@@ -175,6 +175,10 @@ def _possible_links(different: DataFrame, roots: DataFrame, percent: int) -> Dat
     placed = shingles.join(held, ["family", "shingle"]).withColumn("left", F.col("length") - place + 1)
     placed = relabelled(placed.where("holders > 1").withColumn("root", F.col("node")), roots, "root")
     placed = staged(placed.select("family", "shingle", "node", "slack", "best", "left", "root"), "placed-shingles")
+    # Only a shingle that members of different groups hold can link them.
+    groups = placed.groupBy("family", "shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    several = groups.where("low <> high").select("family", "shingle")
+    placed = staged(placed.join(several, ["family", "shingle"], "left_semi"), "telling-shingles")
     # Of each pair, b is the one that is further from the core.
     a = placed.where(F.col("left") * weight >= -2 * F.col("slack")).alias("a")
     b = placed.where((F.col("slack") + F.col("best") < 0) & (F.col("left") * weight >= -(F.col("slack") + F.col("best")))).alias("b")

@@ -9,6 +9,7 @@ import pytest
 
 from roadwatch.llm.chat import format_conversations, parsed_conversations
 from roadwatch.llm.components import connected_components
+from roadwatch.llm import near_duplicates as near_duplicates_module
 from roadwatch.llm.near_duplicates import near_duplicates, shingle_set, sketch
 from roadwatch.llm.vector_search import quantized, top_inner_products
 from roadwatch.llm.warc import parsed_record, read_archives, record_of, write_archives
@@ -69,6 +70,46 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert top_inner_products(vectors.limit(0), vectors).count() == 0 == top_inner_products(vectors, vectors.limit(0)).count()
 
 
+def test_nearest_vectors_with_large_components(spark):
+    numbers = np.random.default_rng(5)
+    rows = [(i, numbers.integers(-100_000, 100_000, 16).tolist()) for i in range(3000)]
+    rows += [(3000 + i, rows[i][1]) for i in range(100)]
+    vectors = spark.createDataFrame(rows, "vec_id long, values array<long>")
+    found = top_inner_products(vectors, vectors.where("vec_id % 100 = 0")).orderBy("query_id", "rank").collect()
+    values = np.array([v for _, v in rows])
+    expected = []
+    for query in range(0, 3100, 100):
+        scores = values @ values[query]
+        best = [i for i in np.lexsort((np.arange(len(rows)), -scores))[:6].tolist() if i != query][:5]
+        expected += [(query, rank + 1, i, int(scores[i])) for rank, i in enumerate(best)]
+    assert [tuple(row) for row in found] == expected
+
+
+def test_two_versions_of_a_page_need_few_comparisons(spark, monkeypatch):
+    # Made-up copies of two versions that are a little less alike than the threshold.
+    chance = random.Random(3)
+    page = [f"w{i}" for i in range(200)]
+    other = page[:170] + [f"v{i}" for i in range(30)]
+    compared = []
+    verified = near_duplicates_module._verified
+
+    def counted(pairs, *args):
+        compared[-1] += pairs.count()
+        return verified(pairs, *args)
+
+    monkeypatch.setattr(near_duplicates_module, "_verified", counted)
+    for copies in (60, 180):
+        texts = []
+        for version in (page, other):
+            for _ in range(copies):
+                texts.append(" ".join([*version, f"x{chance.randrange(10**9)}"]))
+        compared.append(0)
+        docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+        groups = {row.component_id for row in near_duplicates(docs, 3, 85).collect()}
+        assert groups == {0, copies}
+    assert compared[1] <= 4 * compared[0]
+
+
 def test_components_of_a_long_path(spark):
     nodes = list(range(60))
     random.Random(5).shuffle(nodes)
