@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadwatch.session import scratch_folder
 
+SLICE_BYTES = 1 << 22
+
 
 def column(name: str) -> Column:
     """The column of exactly this name, whatever characters it holds."""
@@ -28,6 +32,15 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def slices(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts of about ``SLICE_BYTES`` of column ``text``, so that few texts are Python strings at once."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy()
+    part = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+    for start, end in zip(edges, edges[1:]):
+        yield batch.slice(start, end - start)
+
+
 def append_from_text(
     docs: DataFrame, text: str, added: StructType, compute: Callable[[list], list[pa.Array]]
 ) -> DataFrame:
@@ -45,7 +58,8 @@ def append_from_text(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            arrays = compute(batch.column(width).to_pylist())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:width], *arrays], names=schema.names)
+            for part in slices(batch, width):
+                arrays = compute(part.column(width).to_pylist())
+                yield pa.RecordBatch.from_arrays([*part.columns[:width], *arrays], names=schema.names)
 
     return source.mapInArrow(run, schema)

@@ -9,8 +9,8 @@ terms it is abuse.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import lru_cache
 import re
 
 import numpy as np
@@ -24,6 +24,8 @@ from roadwatch.llm.common import append_from_text, column, staged
 STEM_LENGTHS = (4, 5, 6, 7)
 MIN_DOCUMENTS = 4  # toxic documents that a term must occur in, however few there are
 WINDOW = 8  # words on each side of a found term that make up its context
+CACHED_TOKENS = 1 << 18
+TRANSITIONS = 1 << 16  # of an automaton that are kept
 FUZZY_LENGTH = 5  # shorter terms must be spelled right
 # Each quotation mark with those that it closes. Some languages open with the mark that closes in others.
 CLOSES = {'"': '"', "“": "„", "”": "“„”", "«": "»", "»": "«", "‹": "›", "›": "‹"}
@@ -77,6 +79,7 @@ class Lexicon:
                 self.nodes[at].word = True
         self._start = self._with_missing_letters({(0, 0)})
         self._next: dict[tuple[frozenset, str], frozenset] = {}
+        self._states: dict[frozenset, frozenset] = {}
 
     def _with_missing_letters(self, state: set[tuple[int, int]]) -> frozenset:
         skipped = {(child, 1) for node, edits in state if not edits for child in self.nodes[node].children.values()}
@@ -94,12 +97,22 @@ class Lexicon:
                 after.update((child, 1) for child in children.values())  # another letter
         return self._with_missing_letters(after)
 
+    def _remembered(self, state: frozenset, letter: str) -> frozenset:
+        if len(self._next) >= TRANSITIONS:
+            self._next.clear()
+            self._states.clear()
+        after = self._step(state, letter)
+        self._next[state, letter] = after = self._states.setdefault(after, after)
+        return after
+
     def edits(self, word: str) -> int | None:
         """0 if ``word`` is a term or begins with a stem, 1 if one edit makes it so, else None."""
         state, best = self._start, 2
         for letter in word:
-            key = (state, letter)
-            state = self._next[key] if key in self._next else self._next.setdefault(key, self._step(state, letter))
+            following = self._next.get((state, letter))
+            if following is None:
+                following = self._remembered(state, letter)
+            state = following
             if not state:
                 break
             best = min([best, *(e for node, e in state if self._ends(node, e, "stem"))])
@@ -110,22 +123,33 @@ class Lexicon:
         return getattr(self.nodes[node], kind) and (not edits or self.nodes[node].depth > FUZZY_LENGTH - (kind == "word"))
 
 
+class TokenCodes(dict):
+    """The codes of the tokens met last: 0 harmless, 1 holds a term, 2 a misspelled one, 3 a suspect."""
+
+    def __init__(self, terms: Lexicon, suspects: Lexicon):
+        super().__init__()
+        self._terms, self._suspects = terms, suspects
+
+    def __missing__(self, token: str) -> int:
+        if len(self) >= CACHED_TOKENS:
+            self.clear()
+        words = _letters.findall(token)
+        found = [edits for word in words if (edits := self._terms.edits(word)) is not None]
+        if 0 not in found and any(self._suspects.edits(word) == 0 for word in words):
+            self[token] = 3
+        else:
+            self[token] = 1 + min(found) if found else 0
+        return self[token]
+
+
 class Scanner:
-    """Turns texts into the numbers that the model weighs."""
+    """Turns texts into the numbers that the model weighs. What it remembers is bounded, and goes with it."""
 
     FEATURES = ("exact", "misspelled", "quoted", "crowded", "share", "suspects", "different suspects")
 
     def __init__(self, terms: tuple[str, ...], suspects: tuple[str, ...]):
         self._lexicon, self._suspects = Lexicon(list(terms)), Lexicon(list(suspects))
-        self.code = lru_cache(1 << 19)(self._code)
-
-    def _code(self, token: str) -> int:
-        """0 for a harmless token, 1 for one that holds a term, 2 for a misspelled one, 3 for a suspect."""
-        words = _letters.findall(token)
-        found = [edits for word in words if (edits := self._lexicon.edits(word)) is not None]
-        if 0 not in found and any(self._suspects.edits(word) == 0 for word in words):
-            return 3
-        return 1 + min(found) if found else 0
+        self._codes = TokenCodes(self._lexicon, self._suspects)
 
     def _quoted(self, text: str, tokens: list[str], found: list[int]) -> set[int]:
         """Those of the ``found`` tokens whose term stands inside a quotation."""
@@ -148,7 +172,7 @@ class Scanner:
     def features(self, text: str) -> list[float]:
         text = text.lower()
         tokens = text.split()
-        codes = bytes(map(self.code, tokens))
+        codes = bytes(map(self._codes.__getitem__, tokens))
         if not codes.strip(b"\0"):
             return [0.0] * len(self.FEATURES)
         exact = misspelled = quoted = crowded = 0
@@ -185,11 +209,6 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(features @ weights[:-1] + weights[-1], -30, 30)))
 
 
-@lru_cache(4)
-def _scanner(terms: tuple[str, ...], suspects: tuple[str, ...]) -> Scanner:
-    return Scanner(terms, suspects)
-
-
 def _terms_of(text: Column) -> Column:
     """The distinct words of a text and their stems, as terms."""
     words = F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+"))
@@ -204,7 +223,8 @@ def _terms_of(text: Column) -> Column:
 def _company(text: Column) -> Column:
     """What nearly all copies of a text share and other texts don't: two of its long words, chosen by hash."""
     words = F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda w: F.length(w) >= 6)
-    return F.slice(F.array_sort(F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))), 1, 2)
+    chosen = F.slice(F.array_sort(F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))), 1, 2)
+    return F.when(F.size(chosen) > 0, chosen).otherwise(F.array(F.xxhash64(F.lower(text))))  # short words only: the text itself
 
 
 def _narrowest(counts: dict[str, int]) -> tuple[str, ...]:
@@ -260,14 +280,23 @@ def learn_toxicity(
     return ToxicityModel(terms, suspects, _fitted(rows[names].to_numpy(float), rows["toxic"].to_numpy(float)))
 
 
-def _features(terms: tuple[str, ...], suspects: tuple[str, ...], texts: list) -> np.ndarray:
-    scanner = _scanner(terms, suspects)
-    return np.array([scanner.features(text or "") for text in texts]).reshape(-1, len(Scanner.FEATURES))
+def _features_of(terms: tuple[str, ...], suspects: tuple[str, ...]) -> Callable[[list], np.ndarray]:
+    """A function that turns texts into features. Each task makes its own scanner and drops it at its end."""
+    scanner = None
 
+    def features(texts: list) -> np.ndarray:
+        nonlocal scanner
+        scanner = scanner or Scanner(terms, suspects)
+        return np.array([scanner.features(text or "") for text in texts]).reshape(-1, len(Scanner.FEATURES))
+
+    return features
+
+
+def _feature_arrays(terms: tuple[str, ...], suspects: tuple[str, ...]) -> Callable[[list], list[pa.Array]]:
+    features_of = _features_of(terms, suspects)
 
-def _feature_arrays(terms: tuple[str, ...], suspects: tuple[str, ...]):
     def compute(texts: list) -> list[pa.Array]:
-        features = _features(terms, suspects, texts)
+        features = features_of(texts)
         return [pa.array(features[:, k]) for k in range(features.shape[1])]
 
     return compute
@@ -294,8 +323,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     """
     added = StructType([StructField("score", DoubleType()), StructField("predicted", IntegerType())])
 
+    features_of = _features_of(model.terms, model.suspects)
+
     def compute(texts: list) -> list[pa.Array]:
-        scores = model.score(_features(model.terms, model.suspects, texts))
+        scores = model.score(features_of(texts))
         return [pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))]
 
     return append_from_text(docs, text, added, compute)
