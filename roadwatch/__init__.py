@@ -14,6 +14,7 @@ from roadwatch.operators.quality import (
     duplicate_reports,
     out_of_range_reports,
 )
+from roadwatch.operators.standstills import stop_durations
 from roadwatch.operators.stops import accident_sites, accidents, accidents_in_arrival_order, stop_windows
 from roadwatch.operators.summary import vehicle_violation_summary
 from roadwatch.operators.trips import (
@@ -53,6 +54,7 @@ __all__ = [
     "shared_vehicle_ids",
     "speed_fines",
     "speed_fines_by_segment_hour",
+    "stop_durations",
     "stop_windows",
     "trip_average_speeds",
     "trip_speed_quantiles_approx",
