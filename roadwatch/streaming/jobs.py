@@ -221,9 +221,9 @@ def traffic_report_jobs(
 ) -> list[StreamingQuery]:
     """The whole report job as streams over arriving report files.
 
-    Lines are parsed once: an ingest stream appends valid lines, typed, to
-    ``positions.parquet`` and invalid ones to ``quarantine.parquet``; invalid lines never stop
-    it. The report streams read the typed table (pruned to their columns) through its sink log,
+    Two ingest queries each parse the lines: one appends valid lines, typed, to
+    ``positions.parquet``, the other invalid ones to ``quarantine.parquet``; invalid lines never stop
+    them. The report streams read the typed table (pruned to their columns) through its sink log,
     exactly once. Speed fines and accidents are written as soon as they are known, an
     average-speed fine once its trip has closed. With ``once``, ingest runs to the end of what
     has arrived before the reports start; otherwise all queries run side by side.
