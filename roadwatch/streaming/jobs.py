@@ -48,8 +48,19 @@ def _dir(base: str, name: str) -> str:
 TRIGGER_INTERVAL = "10 seconds"
 
 
-def _trigger(writer, once: bool, interval: str = TRIGGER_INTERVAL):
-    return writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
+# Makes Spark merge the trips of a vehicle within each task before it shuffles them.
+EARLY_MERGE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
+
+def _start(spark: SparkSession, writer, once: bool, interval: str) -> StreamingQuery:
+    """Start a query with early merging on; a query keeps the settings that it started with."""
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
+    previous = spark.conf.get(EARLY_MERGE)
+    spark.conf.set(EARLY_MERGE, "true")
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(EARLY_MERGE, previous)
 
 
 def write_csv_stream(
@@ -65,7 +76,7 @@ def write_csv_stream(
         .option("checkpointLocation", _dir(checkpoint_dir, name))
         .outputMode("append")
     )
-    return _trigger(writer, once, interval).start()
+    return _start(df.sparkSession, writer, once, interval)
 
 
 def write_parquet_stream(
@@ -78,7 +89,7 @@ def write_parquet_stream(
         .option("checkpointLocation", _dir(checkpoint_dir, name))
         .outputMode("append")
     )
-    return _trigger(writer, once, interval).start()
+    return _start(df.sparkSession, writer, once, interval)
 
 
 def finish_input(spark: SparkSession, checkpoint_dir: str) -> None:

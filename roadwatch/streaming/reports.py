@@ -8,7 +8,8 @@
 * Hourly fine counts chain two windowed aggregations, per (hour, highway, vehicle) and then per
   (hour, highway), to count distinct vehicles exactly.
 * Accidents keep, per spot, the last three standstill times in keyed state that never expires
-  (``applyInPandasWithState``). Within one micro-batch a spot's reports are taken in time order.
+  (``applyInPandasWithState``). Within one micro-batch a spot's reports are taken in time order,
+  counted per second.
 
 Every input carries the ``_end`` column of ``roadwatch.streaming.sources``; marker rows pass the
 zone and fine filters so that they move the watermark, and are dropped before any output.
@@ -34,10 +35,13 @@ from roadwatch.constants import (
     TRIP_LATENESS_SECONDS,
 )
 from roadwatch.functions.speed import MASK_BITS, average_speed, coverage_complete, segment_bit
+from roadwatch.operators.expand import repeat_rows
 from roadwatch.operators.stops import SPOT
 from roadwatch.streaming.sources import TIME_SHIFT, event_time
 
 ACCIDENT_COLUMNS = ("time1", "time2", *SPOT)
+# Distinct standstill reports that a task keeps in memory to combine copies.
+HELD_ROWS = 65_536
 
 
 def _real(df: DataFrame) -> DataFrame:
@@ -133,13 +137,45 @@ def hourly_speed_fine_count_stream(
     )
 
 
+def _counted_per_second(stopped: DataFrame) -> DataFrame:
+    """Standstill reports with equal ones of a task combined into one row with a count, before any shuffle."""
+    names = [*SPOT, "time"]
+    held_rows = HELD_ROWS
+
+    # Defined here so that executors run it without importing this package.
+    def combine(batches):
+        import pyarrow as pa
+
+        def summed(tables):
+            counts = pa.concat_tables(tables).group_by(names, use_threads=False).aggregate([("copies", "sum")])
+            return counts.select([*names, "copies_sum"]).rename_columns([*names, "copies"])
+
+        held = []
+        for batch in batches:
+            held.append(summed([pa.Table.from_batches([batch])]))
+            if sum(t.num_rows for t in held) > held_rows:
+                held = [summed(held)]
+                if held[0].num_rows > held_rows // 2:
+                    yield from held.pop().to_batches()
+        if held:
+            yield from summed(held).to_batches()
+
+    schema = T.StructType([*[T.StructField(c, T.IntegerType()) for c in names], T.StructField("copies", T.LongType())])
+    return stopped.select(*names, F.lit(1).cast("bigint").alias("copies")).mapInArrow(combine, schema)
+
+
 def accident_stream(positions: DataFrame, stop_reports: int = STOP_REPORTS) -> DataFrame:
-    """Accident rows of a position-report stream, with per-spot state kept across batches and restarts."""
+    """Accident rows of a position-report stream, with per-spot state kept across batches and restarts.
+
+    A spot's reports travel and are judged as counts per second, so copies take no memory. Accident rows
+    that repeat are written out again only after they are spread over the cluster.
+    """
     if not isinstance(stop_reports, int) or stop_reports < 1:
         raise ValueError("stop_reports must be a positive integer")
     keep = stop_reports - 1
     stopped = _real(positions).where(F.col("spd") == 0).select(*SPOT, "time")
-    out_schema = T.StructType([T.StructField(c, T.IntegerType()) for c in ACCIDENT_COLUMNS])
+    fields = [T.StructField(c, T.IntegerType()) for c in ACCIDENT_COLUMNS]
+    out_schema = T.StructType([*fields, T.StructField("copies", T.LongType())])
     state_schema = T.StructType([T.StructField("times", T.ArrayType(T.IntegerType()))])
 
     # Defined here so that executors run it without importing this package.
@@ -147,24 +183,27 @@ def accident_stream(positions: DataFrame, stop_reports: int = STOP_REPORTS) -> D
         import numpy as np
         import pandas as pd
 
-        earlier = list(state.get[0]) if state.exists else []
-        parts = [b["time"].to_numpy(dtype="int64") for b in batches]
-        new = np.sort(np.concatenate(parts), kind="stable") if parts else np.empty(0, dtype="int64")
-        seq = np.concatenate([np.asarray(earlier, dtype="int64"), new])
-        start = max(len(earlier), keep)
-        idx = np.arange(start, len(seq))
-        state.update((([int(t) for t in seq[max(0, len(seq) - keep):]] if keep else []),))
-        if len(idx) == 0:
-            yield pd.DataFrame({c: pd.Series([], dtype="int32") for c in ACCIDENT_COLUMNS})
-            return
+        earlier = np.asarray(state.get[0] if state.exists else [], dtype="int64")
+        counts = pd.Series([], dtype="int64", index=pd.Index([], dtype="int64"))
+        for batch in batches:
+            counts = pd.concat([counts, batch.set_index("time")["copies"]]).groupby(level=0).sum()
+        copies = counts.to_numpy(dtype="int64")
+        # From its copy number keep + 1 on, a second gives equal rows: one entry stands for all of them.
+        entries = np.minimum(copies, keep + 1)
+        seq = np.concatenate([earlier, np.repeat(counts.index.to_numpy(dtype="int64"), entries)])
+        weight = np.ones(len(seq), dtype="int64")
+        weight[len(earlier) + np.cumsum(entries) - 1] += copies - entries
+        state.update(([int(t) for t in seq[max(0, len(seq) - keep) :]],))
+        idx = np.arange(max(len(earlier), keep), len(seq))
         out = {"time1": seq[idx - keep].astype("int32"), "time2": seq[idx].astype("int32")}
         for name, value in zip(SPOT, key):
             out[name] = np.full(len(idx), value, dtype="int32")
-        yield pd.DataFrame(out)[list(ACCIDENT_COLUMNS)]
+        yield pd.DataFrame({**out, "copies": weight[idx]})[[*ACCIDENT_COLUMNS, "copies"]]
 
-    return stopped.groupBy(*SPOT).applyInPandasWithState(
+    found = _counted_per_second(stopped).groupBy(*SPOT).applyInPandasWithState(
         step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
     )
+    return repeat_rows(found, "copies", ACCIDENT_COLUMNS)
 
 
 # Fines and fined vehicles per highway and hour, stated in SQL over ``position_reports``.

@@ -244,3 +244,47 @@ def test_extreme_event_times_are_kept(spark, scratch):
     hours = catalog.stream_hourly_speed_fine_counts(spark, scratch).collect()
     assert sum(row["fines"] for row in hours) == len(rows)
     assert {row["hour_start"] for row in hours} == {row[0] // 3600 * 3600 for row in rows}
+
+
+def test_a_hot_spot_is_counted_not_listed(spark, scratch):
+    from pyspark.sql import functions as F
+
+    feed = Feed(spark, scratch, ("accident",))
+    copies = 300_000
+    many = reports_df(spark, [stop(60)]).crossJoin(spark.range(copies)).drop("id")
+    reports_df(spark, [stop(0), stop(30)]).unionByName(many).write.parquet(f"{feed.inbox}/a")
+    feed.step()
+    feed.step([stop(90), stop(90)])
+    rows = read_report_csv(spark, "accident", feed.out).groupBy("time1", "time2").agg(F.count("*").alias("n"))
+    assert sorted(tuple(r) for r in rows.collect()) == [(0, 60, 1), (30, 60, 1), (60, 60, copies - 3), (60, 90, 2)]
+
+
+def test_streamed_accidents_equal_batch_for_any_count(spark, scratch):
+    from roadwatch.operators.stops import accidents
+    from roadwatch.streaming.reports import accident_stream
+    from roadwatch.streaming.sources import position_report_stream
+
+    times = [0, 0, 0, 0, 0, 5, 5, 9, 9, 9, 9, 12]
+    rows = reports_df(spark, [stop(t) for t in times])
+    rows.write.parquet(f"{scratch}/in/a")
+    for n in (1, 2, 3, 4, 7):
+        found = accident_stream(position_report_stream(spark, f"{scratch}/in/*"), stop_reports=n)
+        jobs.write_parquet_stream(found, f"n{n}", f"{scratch}/out", f"{scratch}/ck", once=True).awaitTermination()
+        expected = sorted((times[i - n + 1], times[i]) for i in range(n - 1, len(times)))
+        assert sorted((r["time1"], r["time2"]) for r in spark.read.parquet(f"{scratch}/out/n{n}").collect()) == expected
+    assert sorted((r["time1"], r["time2"]) for r in accidents(rows).collect()) == sorted(zip(times, times[3:]))
+
+
+def test_trips_merge_before_the_shuffle(spark, scratch):
+    reports_df(spark, [zone(t, 1) for t in range(0, 3000, 10)]).write.parquet(f"{scratch}/in/a")
+    jobs.finish_input(spark, f"{scratch}/ck")
+    before = spark.conf.get(jobs.EARLY_MERGE)
+    (query,) = jobs.position_report_jobs(
+        spark, f"{scratch}/in/*", f"{scratch}/out", f"{scratch}/ck", outputs=("zone_trips",), once=True
+    )
+    query.awaitTermination()
+    assert spark.conf.get(jobs.EARLY_MERGE) == before
+    plan = query._jsq.explainInternal(False)
+    shuffled = plan[plan.index("Exchange hashpartitioning") :]  # what runs before the shuffle comes after it in the text
+    assert "MergingSessions" in shuffled
+    assert [r["reports"] for r in spark.read.parquet(f"{scratch}/out/zone_trips.parquet").collect()] == [300]
