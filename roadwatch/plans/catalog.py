@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.operators import fines, journeys, quality, standstills, stops, summary, trips
+from roadwatch.operators.replay import replayed_avg_speed_fines
 from roadwatch.plans.batch_job import run_reports, write_report_line_tables
 from roadwatch.plans.revisions import delivery_slot
 from roadwatch.plans.revisions import report_revisions as revisions_of
@@ -154,6 +155,12 @@ def late_zone_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines_mod.late_zone_reports(_lines(spark, tables_dir))
 
 
+def file_replay_avg_speed_fines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average-speed fines as a stream finds them that gets the report files one half-hour delivery at a time."""
+    clean = lines_mod.clean_report_lines(_lines(spark, tables_dir))
+    return replayed_avg_speed_fines(clean.withColumn("slot", lines_mod.file_slot(F.col("file_name"))))
+
+
 def report_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each half-hour delivery of report files adds to the three reports or takes back."""
     clean = lines_mod.clean_report_lines(_lines(spark, tables_dir))
