@@ -3,7 +3,7 @@
 Everything runs as DataFrame expressions and Spark's own forest. A pattern proposes candidates:
 whatever is assigned to a name like that of a credential, long unbroken strings with a digit, and
 private keys from their first line to their last. The forest then judges each by its length, its changes between letters and digits,
-how much of it the corpus's common words cover, the path of its document and what stands before it. It
+how much of it the corpus's common words cover, the path of its document and the words around it. It
 learns from findings that are labelled true or false.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.llm.common import column, staged
@@ -41,9 +41,9 @@ PRIVATE_KEY = (
     rf"(?:{BREAK}[A-Za-z0-9+/=]++(?=[ \t]*+(?:[\r\n\\\"'`,;]|$)))++)?+)"
 )
 CANDIDATE = f"{PRIVATE_KEY}|{ANNOUNCED}(?:{PRIVATE_KEY}|{QUOTED}|{UNQUOTED})|{UNBROKEN}"
-CONTEXT = 40  # characters before a candidate that are searched for telling words
+CONTEXT = 40  # characters before and after a candidate that are searched for telling words
 
-# Words before a value that announce a credential, and such as announce harmless identifiers.
+# Words near a value that announce a credential, and such as announce harmless identifiers.
 SECRET_WORDS = r"(?i)(secret|token|passw|pwd|api.?key|access.?key|auth|credential|private)"
 HARMLESS_WORDS = r"(?i)(sha1|sha256|md5|commit|checksum|digest|etag|uuid|isbn|phone|order|invoice)"
 # Paths that hold examples rather than live credentials.
@@ -57,7 +57,10 @@ PLACEHOLDERS = r"^(\\?[$%{<\[].*|[\w.]+[(\[].*|(?i:none|null|nil|undefined|true|
 # Values that also occur as ordinary words or numbers; they are credentials only where they are assigned.
 ORDINARY = r"(?s)^(\p{L}+|[0-9]{1,15}|.{1,5})$"
 
-FEATURES = ["length", "transitions", "coverage", "example_path", "secret_word", "harmless_word", "assigned", "announced", "quoted"]
+FEATURES = [
+    "length", "transitions", "coverage", "example_path", "secret_word", "harmless_word", "secret_after", "harmless_after",
+    "assigned", "announced", "quoted",
+]
 
 
 def common_words(docs: DataFrame, text: str = "text", min_share: float = 0.01) -> list[str]:
@@ -77,19 +80,42 @@ def secret_candidates(docs: DataFrame, text: str = "text", path: str = "source",
 
     A candidate stands where it is assigned to the name of a credential, or else where it first occurs.
     Keeps the columns of ``docs`` but for the text, under the names they have; ``words`` are the dictionary.
+
+    Each text is cut at its candidates once. From then on a candidate travels with a few characters of the
+    gaps around it, not with the text, so the work grows with the text's length.
     """
     whole = column(text).cast("string")
-    others = [column(name) for name in docs.columns if name not in (text, "value", "position", "before", *FEATURES)]
-    passages = F.array_distinct(F.regexp_extract_all(whole, F.lit(CANDIDATE), F.lit(0)))
-    rows = docs.where(whole.isNotNull()).select(*others, column(path).cast("string").alias("_path"), whole.alias("_text"), passages.alias("_passages"))
-    rows = rows.withColumn("value", F.explode(F.array_distinct(F.transform("_passages", _value_of))))
-    # The passage that announces the value, if there is one.
-    announcing = F.filter("_passages", lambda p: p.endswith(F.col("value")) & (p != F.col("value")) & (_value_of(p) == F.col("value")))
-    rows = rows.withColumn("_passage", F.coalesce(F.get(announcing, F.lit(0)), "value"))
-    rows = rows.withColumn("position", F.expr("locate(_passage, _text) - 1 + length(_passage) - length(value)"))
-    start = F.greatest(F.col("position") - CONTEXT, F.lit(0))
-    rows = rows.withColumn("before", F.substring("_text", start + 1, F.col("position") - start))
-    return rows.select(*others, "value", "position", "before", *_features(words or []))
+    others = [column(name) for name in docs.columns if name not in (text, "value", "position", "before", "after", *FEATURES)]
+    passages = F.regexp_extract_all(whole, F.lit(CANDIDATE), F.lit(0))
+    rows = docs.where(whole.isNotNull()).select(
+        F.monotonically_increasing_id().alias("_row"), F.struct(*others).alias("_kept"), column(path).cast("string").alias("_path"),
+        whole.alias("_text"), passages.alias("_passages"),
+    )
+    # The last gap has no passage after it. Texts without any passage give no rows.
+    rows = rows.withColumn("_gaps", F.when(F.size("_passages") > 0, F.split("_text", CANDIDATE, -1)))
+    parts = F.posexplode(F.arrays_zip("_gaps", "_passages")).alias("_at", "_part")
+    rows = rows.select("_kept", "_path", "_row", parts)
+    gap, passage = F.col("_part")["_gaps"], F.col("_part")["_passages"]
+    rows = rows.select(
+        "_kept", "_path", "_row", "_at", passage.alias("_passage"), _value_of(passage).alias("value"), F.length(gap).alias("_gap"),
+        F.right(gap, F.lit(CONTEXT)).alias("_end"), F.left(gap, F.lit(CONTEXT)).alias("_start"),
+    )
+    in_text = Window.partitionBy("_row").orderBy("_at")
+    length = F.col("_gap") + F.length("_passage")
+    tail = F.right(F.concat("_end", "_passage"), F.lit(CONTEXT))
+    rows = rows.select(
+        "*",
+        (F.sum(length).over(in_text.rowsBetween(Window.unboundedPreceding, 0)) - F.length("value")).cast("int").alias("position"),
+        F.array_join(F.collect_list(tail).over(in_text.rowsBetween(-CONTEXT // 4, -1)), "").alias("_earlier"),
+        F.lead("_start").over(in_text).alias("after"),
+    ).where(F.col("_passage").isNotNull())
+    assignment = F.left("_passage", F.length("_passage") - F.length("value"))
+    rows = rows.withColumn("before", F.right(F.concat("_earlier", "_end", assignment), F.lit(CONTEXT)))
+    first = F.min_by(
+        F.struct("_kept", "_path", "_passage", "position", "before", "after"), F.struct(F.col("_passage") == F.col("value"), "_at")
+    )
+    rows = rows.groupBy("_row", "value").agg(first.alias("_first")).select("value", "_first.*")
+    return rows.select("_kept.*", "value", "position", "before", "after", *_features(words or []))
 
 
 def _value_of(passage: Column) -> Column:
@@ -98,7 +124,7 @@ def _value_of(passage: Column) -> Column:
 
 
 def _features(words: list[str]) -> list[Column]:
-    value, before = F.col("value"), F.col("before")
+    value, before, after = F.col("value"), F.col("before"), F.col("after")
     changes = F.regexp_count(value, F.lit(r"(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])|(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[a-z])"))
     runs = F.regexp_extract_all(F.lower(value), F.lit(r"\p{L}{4,}"), F.lit(0))
     known = F.filter(runs, lambda run: F.array_contains(F.lit(words), run)) if words else F.array().cast("array<string>")
@@ -107,6 +133,8 @@ def _features(words: list[str]) -> list[Column]:
         "example_path": F.coalesce(F.col("_path").rlike(EXAMPLE_PATHS), F.lit(False)),
         "secret_word": before.rlike(SECRET_WORDS),
         "harmless_word": before.rlike(HARMLESS_WORDS),
+        "secret_after": after.rlike(SECRET_WORDS),
+        "harmless_after": after.rlike(HARMLESS_WORDS),
         "assigned": before.rlike(r"[=:]\s*[\"'`]?$"),
         "announced": F.col("_passage") != value,
         "quoted": before.rlike(r"[\"'`]$"),

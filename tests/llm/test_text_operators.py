@@ -2,6 +2,8 @@
 
 from hashlib import sha1
 import os
+import random
+import re
 from zlib import crc32
 
 import numpy as np
@@ -223,3 +225,35 @@ def test_languages_with_many_copies_are_learned(spark):
     model = learn_languages(spark.createDataFrame(rows, "text string, lang string"), training_rows=80, steps=60)
     tests = spark.createDataFrame([(1, "gamma beta alpha"), (2, "über ñandú")], "id int, text string")
     assert [row.lang_pred for row in identify_languages(tests, model).orderBy("id").collect()] == ["one", "two"]
+
+
+def test_candidates_of_a_long_text_keep_their_places(spark):
+    rng = random.Random(5)
+    strings = ["".join(rng.choices("abcdefGHIJK0123456789", k=20)) + "7" for _ in range(900)]  # made up for the test
+    lines = [rng.choice(["é token = {} ok", "see {},", "{}", "password: '{}'"]).format(rng.choice(strings)) for _ in range(3000)]
+    text = " \n".join(lines)
+    docs = spark.createDataFrame([(1, text, "a", 5), (1, text, "a", 5), (2, "nothing", "a", 6)], "doc_id long, text string, source string, position int")
+    found = secret_candidates(docs).collect()
+    assert len(found) == 2 * len({s for s in strings if s in text})
+    for row in found:
+        end = row.position + len(row.value)
+        assert text[row.position : end] == row.value and text[max(0, row.position - 40) : row.position] == row.before
+        assert text[end:].startswith(row.after)
+        places = [m.start() for m in re.finditer(row.value, text)]
+        assigned = [p for p in places if text[:p].endswith(("token = ", "password: '"))]
+        assert row.position == (assigned or places)[0]
+
+
+def test_forest_learns_from_reviewed_findings_and_words_after_them(spark):
+    rng = random.Random(6)
+
+    def rows(start, n):  # strings made up for the test: only the words after them tell them apart
+        return [
+            (i, f"value {''.join(rng.choices('abcdef0123456789', k=32))}9 is the {'login token' if i % 2 else 'file checksum'} here", "a")
+            for i in range(start, start + n)
+        ]
+
+    schema = "doc_id long, text string, source string"
+    reviewed = secret_candidates(spark.createDataFrame(rows(0, 200), schema)).selectExpr("*", "CAST(doc_id % 2 AS INT) AS is_secret")
+    fresh = spark.createDataFrame(rows(1000, 60), schema)
+    assert sorted(row.doc_id for row in find_secrets(fresh, reviewed).collect()) == list(range(1001, 1060, 2))
