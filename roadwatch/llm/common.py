@@ -21,14 +21,14 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def staged(df: DataFrame, purpose: str) -> DataFrame:
+def staged(df: DataFrame, purpose: str, codec: str = "snappy") -> DataFrame:
     """The rows of ``df`` as a Parquet table in the cluster's shared checkpoint folder.
 
     Cuts the lineage: whatever reads the result again, or recomputes a lost part of it, starts
     from the files.
     """
     folder = scratch_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
+    df.write.option("compression", codec).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

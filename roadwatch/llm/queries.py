@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.llm import warc
+from roadwatch.llm.common import staged
 from roadwatch.llm.decontamination import benchmark_leaks
 from roadwatch.llm.language_id import identify_languages, learn_languages
 from roadwatch.llm.line_dedup import LineIndex, drop_repeated_lines
@@ -45,11 +46,17 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "position", "length", F.sha2("secret", 256).alias("secret_sha256"), "score")
 
 
+def prefix_count_table(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:
+    """The token count of every prefix of every document, written to a table in the shared folder and read back."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    counted = prefix_token_counts(docs, _vocabulary("piece_bpe_32k.model", vocabularies)).drop("text")
+    return staged(counted, "prefix-counts", "zstd")
+
+
 def token_counts(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:
     """Each document's size in bytes and tokens, and how much of it fits into 4096 tokens."""
-    docs = _table(spark, folder, "documents").select("doc_id", "text")
-    counted = prefix_token_counts(docs, _vocabulary("piece_bpe_32k.model", vocabularies), store_prefixes=False)
-    return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit", "chars_in_budget")
+    stored = prefix_count_table(spark, folder, vocabularies)
+    return stored.select("doc_id", "n_bytes", "n_tokens", "over_limit", "chars_in_budget")
 
 
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from roadwatch.llm import decontamination
+from roadwatch.llm import decontamination, queries
 from roadwatch.llm.decontamination import benchmark_leaks, words_of
 from roadwatch.llm.language_id import identify_languages, learn_languages
 from roadwatch.llm.packing import pack_documents
@@ -257,3 +257,15 @@ def test_forest_learns_from_reviewed_findings_and_words_after_them(spark):
     reviewed = secret_candidates(spark.createDataFrame(rows(0, 200), schema)).selectExpr("*", "CAST(doc_id % 2 AS INT) AS is_secret")
     fresh = spark.createDataFrame(rows(1000, 60), schema)
     assert sorted(row.doc_id for row in find_secrets(fresh, reviewed).collect()) == list(range(1001, 1060, 2))
+
+
+def test_truncation_is_answered_from_the_stored_counts(spark, odd, tmp_path):
+    odd.select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    folder = os.environ["TOKENIZER_DIR"]
+    stored = queries.prefix_count_table(spark, str(tmp_path), folder).selectExpr("*", "7L AS cut")
+    encoder = sentencepiece.SentencePieceProcessor(model_file=f"{folder}/piece_bpe_32k.model")
+    texts = {row.doc_id: row.text or "" for row in odd.collect()}
+    for row in stored.select("doc_id", "n_tokens", tokens_of_prefix("prefix_tokens", "cut").alias("n")).collect():
+        text = texts[row.doc_id]
+        assert (row.n_tokens, row.n) == (len(encoder.encode(text)), len(encoder.encode(text[:7])))
+    assert queries.token_counts(spark, str(tmp_path), folder).count() == len(texts)
