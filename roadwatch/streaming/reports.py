@@ -184,17 +184,22 @@ def accident_stream(positions: DataFrame, stop_reports: int = STOP_REPORTS) -> D
         import pandas as pd
 
         earlier = np.asarray(state.get[0] if state.exists else [], dtype="int64")
-        counts = pd.Series([], dtype="int64", index=pd.Index([], dtype="int64"))
+        times = copies = np.zeros(0, dtype="int64")
         for batch in batches:
-            counts = pd.concat([counts, batch.set_index("time")["copies"]]).groupby(level=0).sum()
-        copies = counts.to_numpy(dtype="int64")
+            found = np.concatenate([times, batch["time"].to_numpy(dtype="int64")])
+            weights = np.concatenate([copies, batch["copies"].to_numpy(dtype="int64")])
+            times, place = np.unique(found, return_inverse=True)
+            copies = np.zeros(len(times), dtype="int64")
+            np.add.at(copies, place, weights)
         # From its copy number keep + 1 on, a second gives equal rows: one entry stands for all of them.
         entries = np.minimum(copies, keep + 1)
-        seq = np.concatenate([earlier, np.repeat(counts.index.to_numpy(dtype="int64"), entries)])
+        seq = np.concatenate([earlier, np.repeat(times, entries)])
         weight = np.ones(len(seq), dtype="int64")
         weight[len(earlier) + np.cumsum(entries) - 1] += copies - entries
         state.update(([int(t) for t in seq[max(0, len(seq) - keep) :]],))
         idx = np.arange(max(len(earlier), keep), len(seq))
+        if not len(idx):
+            return
         out = {"time1": seq[idx - keep].astype("int32"), "time2": seq[idx].astype("int32")}
         for name, value in zip(SPOT, key):
             out[name] = np.full(len(idx), value, dtype="int32")

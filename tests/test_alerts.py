@@ -66,3 +66,13 @@ def test_state_expires_without_accidents(spark, scratch):
     arrive(spark, scratch, [(40_250 + i, 500, 0, 0, 1, 0, 9, 51_000) for i in range(4)], "d", lateness_seconds=60)
     found = alerts(spark, scratch)
     assert found == expected(spark, scratch) and sum(found.values()) == 47
+
+
+def test_state_grows_neither_with_alerts_nor_with_time(spark, scratch):
+    for start in (0, 20_000, 40_000):
+        stops = [(start + i, 500, 0, 0, 1, 0, 9, 51_000) for i in range(8)]
+        last = arrive(spark, scratch, [*stops, *[(start + i % 60, i, 50, 0, 1, 0, 9, 50_000) for i in range(400)]], f"at{start}", lateness_seconds=60)
+    found = alerts(spark, scratch)
+    assert found == expected(spark, scratch) and sum(found.values()) > 1000
+    # The last hour's reports and spots on this stretch of road are one entry; those of the hours before are gone.
+    assert [operator["numRowsTotal"] for operator in last.lastProgress["stateOperators"]] == [1]
