@@ -9,6 +9,9 @@ number is the same throughout an episode and higher in the next, so it numbers t
 It is the vehicle's earlier seconds with a move, less those of them in which it moved at no other spot
 or also stood here. Both are running counts over seconds. They are taken per hour of a vehicle or a spot,
 at most 3600 rows each, and the totals of the hours before are added.
+
+Few vehicles ever stand at an accident site. All others' reports are left out while the table is read, so
+that they are never shuffled.
 """
 
 from __future__ import annotations
@@ -46,6 +49,16 @@ SELECT vid, xway, seg, dir, pos, MIN(time) AS first_time, MAX(time) AS last_time
 FROM numbered GROUP BY vid, xway, seg, dir, pos, episode
 """
 
+# Keys are told apart by one of this many numbers, so a broadcast of them has a limit at any data size.
+KEY_NUMBERS = 2**21
+
+
+def _likely_among(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` without most of those whose ``keys`` aren't in ``few``; all others stay."""
+    number = F.pmod(F.hash(*keys), F.lit(KEY_NUMBERS))
+    present = few.select(number.alias("_present")).distinct()
+    return rows.withColumn("_number", number).join(F.broadcast(present), F.col("_number") == F.col("_present"), "left_semi").drop("_number")
+
 
 def _with_earlier(rows: DataFrame, keys: Sequence[str], flag: str, name: str, bucket_seconds: int) -> DataFrame:
     """``rows`` (one for each of ``keys`` and second) with ``name``: how many earlier ones of the keys have the ``flag`` 1."""
@@ -73,16 +86,17 @@ def stop_durations(
     sites = accident_sites(reports, stop_reports).select(*SPOT)
     moving, place = F.col("spd") != 0, F.struct(*SPOT[1:])
     # At most one row per vehicle and second from here on, however many reports share them.
-    seconds = reports.groupBy("vid", "time").agg(
+    seconds = _likely_among(reports, sites, ["vid"]).groupBy("vid", "time").agg(
         F.max(moving.cast("int")).alias("moved"),
         F.min(F.when(moving, place)).alias("lowest"),
         F.max(F.when(moving, place)).alias("highest"),
     )
-    seconds = seconds.join(sites.select("vid").distinct(), "vid", "left_semi")
-    seconds = _with_earlier(seconds, ["vid"], "moved", "moves", bucket_seconds)
-    stops = reports.where(~moving).groupBy(*SPOT, "time").agg(F.count(F.lit(1)).alias("c"))
+    only = F.when(F.col("lowest") == F.col("highest"), F.col("lowest")).alias("only")
+    seconds = _with_earlier(seconds.select("vid", "time", "moved", only), ["vid"], "moved", "moves", bucket_seconds)
+    stops = _likely_among(reports.where(~moving), sites, SPOT).groupBy(*SPOT, "time").agg(F.count(F.lit(1)).alias("c"))
     stops = stops.join(seconds.select("vid", "time", "moved", "moves"), ["vid", "time"])
-    here = seconds.where(F.col("lowest") == F.col("highest")).select("vid", "lowest.*", "time", "moved", "moves", F.lit(0).alias("c"))
+    here = seconds.where("only IS NOT NULL").select("vid", "only.*", "time", "moved", "moves", F.lit(0).alias("c"))
+    here = _likely_among(here, sites, SPOT)
     spots = stops.unionByName(here).join(sites, list(SPOT), "left_semi")
     spots = spots.groupBy(*SPOT, "time").agg(F.sum("c").alias("c"), F.max("moved").alias("moved"), F.max("moves").alias("moves"))
     spots = _with_earlier(spots, SPOT, "moved", "moves_here", bucket_seconds).where("c > 0")

@@ -65,3 +65,16 @@ def test_given_tables_equal_sql_and_sites(spark, data_dir, folder):
     con.execute(f"CREATE VIEW position_reports AS SELECT * FROM '{path}'")
     assert norm(found.collect()) == norm(con.execute(STOP_DURATIONS_SQL).fetchall())
     assert found.agg({"reports": "sum"}).first()[0] == accident_sites(reports).agg({"stopped_reports": "sum"}).first()[0]
+
+
+def test_reports_of_other_vehicles_are_never_shuffled(spark, data_dir):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as for tables too large to broadcast
+    try:
+        plan = stop_durations(spark.read.parquet(f"{data_dir}/sf0.001/position_reports.parquet"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    scans = plan.split("FileScan parquet")
+    whole = [above for above, scan in zip(scans, scans[1:]) if "EqualTo(spd,0)" not in scan.split("\n")[0]]
+    assert whole and all("LeftSemi" in above[above.rindex("Exchange hashpartitioning") :] for above in whole)
