@@ -9,11 +9,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from roadwatch.session import scratch_folder
 
 SLICE_BYTES = 1 << 22
+CACHED_WORDS = 1 << 16  # that a Python worker remembers for each purpose; only speed depends on it
 
 
 def column(name: str) -> Column:
@@ -42,24 +43,30 @@ def slices(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
 
 
 def append_from_text(
-    docs: DataFrame, text: str, added: StructType, compute: Callable[[list], list[pa.Array]]
+    docs: DataFrame, text: str, added: StructType, compute: Callable[[list], list[pa.Array]], keep_text: bool = True
 ) -> DataFrame:
     """``docs`` with the columns ``added``, computed from the column ``text`` batch by batch.
 
     ``compute`` takes a list of texts (null: None) and returns one Arrow array per added column.
     Rows, their order and their other columns pass through; a column of ``docs`` with the name of
     an added one gives way to it. Each batch is independent, so a lost task is simply run again.
+    Whoever doesn't need the texts any more sets ``keep_text`` to False, so that they don't come back
+    from the Python workers.
     """
-    kept = [name for name in docs.columns if name not in added.names]
+    kept = [name for name in docs.columns if name not in added.names and (keep_text or name != text)]
     schema = StructType([docs.schema[name] for name in kept] + added.fields)
-    inputs = [*(column(name) for name in kept), column(text).cast("string")]
+    inputs, width = [column(name) for name in kept], len(kept)
+    if text in kept and docs.schema[text].dataType == StringType():
+        at = kept.index(text)  # texts are most of a batch, so they are sent only once
+    else:
+        at = width
+        inputs.append(column(text).cast("string"))
     source = docs.select(*[value.alias(f"c{i}") for i, value in enumerate(inputs)])
-    width = len(kept)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, width):
-                arrays = compute(part.column(width).to_pylist())
+            for part in slices(batch, at):
+                arrays = compute(part.column(at).to_pylist())
                 yield pa.RecordBatch.from_arrays([*part.columns[:width], *arrays], names=schema.names)
 
     return source.mapInArrow(run, schema)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 import xxhash
 
-from roadwatch.llm.common import column
+from roadwatch.llm.common import CACHED_WORDS, column, slices
 
 SHINGLE = 5
 RADIUS = 20  # shingle sets of similarity 0.8 differ in 10 of 64 bits on average, in over 20 once in 5000
@@ -50,9 +50,9 @@ class LeakIndex:
             if words := words_of(text or ""):
                 self.items.append((item_id, words, Counter(self._shingles(words))))
         self._total, self._shared = total, shared
-        self._weight = lru_cache(1 << 19)(self._weight_of)
+        self._weight = lru_cache(CACHED_WORDS)(self._weight_of)
         self.vocabulary = {word: i for i, word in enumerate(sorted({w for _, words, _ in self.items for w in words}))}
-        self.word_number = lru_cache(1 << 19)(self._word_number)
+        self.word_number = lru_cache(CACHED_WORDS)(self._word_number)
         #: Where each shingle of the items stands: (item, words before it).
         self._places: dict[tuple, list[tuple[int, int]]] = defaultdict(list)
         self._blocks: list[dict[int, set[int]]] = [defaultdict(set) for _ in range(BLOCKS)]
@@ -226,7 +226,7 @@ def benchmark_leaks(
 def _search(rows, spread, threshold: float, schema: StructType):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = LeakIndex(rows.value, threshold, *spread.value)
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, 1)):
             at, found = [], []
             for i, value in enumerate(batch.column(1).to_pylist()):
                 for item, (similarity, first) in index.leaks(value or "").items():

@@ -105,7 +105,7 @@ def _sketched(docs: DataFrame, size: int, threshold: float) -> DataFrame:
         values = pa.array(np.concatenate(bands) if bands else np.zeros(0, np.int64))
         return [pa.array(counts, pa.int64()), pa.array(nodes, pa.binary()), pa.ListArray.from_arrays(edges, values)]
 
-    return append_from_text(docs, "text", added, compute).drop("text")
+    return append_from_text(docs, "text", added, compute, keep_text=False)
 
 
 def _full_sets(used: DataFrame, nodes: DataFrame, docs: DataFrame, size: int) -> DataFrame:

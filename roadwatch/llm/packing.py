@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 import tiktoken
 
-from roadwatch.llm.common import append_from_text, column, staged
-
-CACHED_WORDS = 1 << 19  # per Python worker; only speed depends on it
+from roadwatch.llm.common import CACHED_WORDS, append_from_text, column, staged
 
 # How byte-level BPE vocabularies split a text before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -121,7 +119,7 @@ class OpenSequences:
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, size: int, end_id: int, text: str = "text") -> DataFrame:
-    """``docs`` with ``pieces``: start, length and checksum of each piece of the text's token ids."""
+    """``docs`` without the text but with ``pieces``: start, length and checksum of each piece of the text's token ids."""
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())  # the vocabulary, of fixed size
     end = array("I", [end_id]).tobytes()
@@ -139,7 +137,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, size: int, end_id: int, t
         )
         return [pa.ListArray.from_arrays(pa.compute.cumulative_sum(counts), values)]
 
-    return append_from_text(docs, text, added, compute)
+    return append_from_text(docs, text, added, compute, keep_text=False)
 
 
 def pack_documents(

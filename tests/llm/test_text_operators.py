@@ -4,17 +4,21 @@ from hashlib import sha1
 import os
 import random
 import re
+import tracemalloc
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql.types import LongType, StructField, StructType
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
 from roadwatch.llm import decontamination, queries
-from roadwatch.llm.decontamination import benchmark_leaks, words_of
+from roadwatch.llm.common import append_from_text
+from roadwatch.llm.decontamination import LeakIndex, benchmark_leaks, words_of
 from roadwatch.llm.language_id import identify_languages, learn_languages
-from roadwatch.llm.packing import pack_documents
+from roadwatch.llm.packing import ByteBpe, pack_documents
 from roadwatch.llm.secrets import find_secrets, redact_secrets, secret_candidates
 from roadwatch.llm.token_counts import prefix_token_counts, tokens_of_prefix
 from roadwatch.llm.toxicity import Lexicon, Scanner, learn_toxicity, score_toxicity
@@ -61,6 +65,30 @@ def test_packing_places_every_token_once(spark, odd):
     assert pack_documents(odd.limit(0), vocabulary("byte_bpe_50k.json")).count() == 0
 
 
+def test_little_is_remembered_of_many_different_words():
+    with open(vocabulary("byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer = ByteBpe(file.read())
+    none = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    index = LeakIndex([(1, "one two three four five six")], 0.8, 1, none)
+    for scan in (tokenizer.encode, index.leaks):
+        tracemalloc.start()
+        for start in range(0, 250_000, 1000):
+            scan(" ".join(f"w{i}" for i in range(start, start + 1000)))
+        kept, _ = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert kept < 20e6
+
+
+@pytest.mark.parametrize("keep_text", [True, False])
+def test_texts_are_sent_to_python_once(spark, odd, keep_text):
+    added = StructType([StructField("length", LongType())])
+    measured = append_from_text(odd, "text", added, lambda texts: [pa.array([len(t or "") for t in texts], pa.int64())], keep_text)
+    assert measured.columns == [name for name in odd.columns if keep_text or name != "text"] + ["length"]
+    plan = measured._jdf.queryExecution().analyzed().toString()
+    assert len(re.findall(r"text#\d+( as string\))? AS c\d", plan)) == 1
+    assert [row.length for row in measured.collect()] == [len(row.text or "") for row in odd.collect()]
+
+
 def test_leaks_are_found_whole_and_nearly_whole(spark):
     words = [f"w{i}" for i in range(40)]
     near = " ".join([*words[:2], "other", *words[3:]])
