origin_destination_journeys: merge reports before shuffling them

Symptom: Journeys of 10.5 million position reports (87 MB) shuffled 556 MB, over six times the input.
Evidence: Reports were only merged within one second, so 9.3 million rows went through two full shuffles, of 181 and 358 MB.
Fix: Reports of a vehicle in a stretch of time no longer than the gap always belong to one trip or journey, so they become one row before the first shuffle. All trip reports built this way gain too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 933 -> 516 s, shuffle 6.03 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 671 -> 470 MB; at 6 GB of input CPU 3628 -> 1488 s, shuffle 36.27 -> 4.06 GB, spill 1.27 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 1074 -> 772 MB; with hot keys, at 1 GB of input CPU 768 -> 509 s, shuffle 5.30 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 15 -> 23 s, peak JVM execution memory of a task 638 -> 470 MB.

@@ -7,7 +7,7 @@ vehicle's reports together in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.constants import GAP_SECONDS
@@ -65,25 +65,25 @@ def journeys(reports: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """
     if not isinstance(gap_seconds, int) or gap_seconds < 0:
         raise ValueError("gap_seconds must be a whole number of at least 0")
-    # These compare by time first, so the earliest and the latest second survive merging.
-    second = F.struct(F.col("time"), F.min("seg").alias("low"), F.max("seg").alias("high"))
+    # Compared by time first, then by how far along the highway; a missing segment only counts if a second has no other.
+    along = F.col("along")
     found = sessions(
-        reports.select(*TRIP_KEY, "time", "seg"),
+        reports.select(*TRIP_KEY, "time", _along(F.col("seg")).alias("along")),
         TRIP_KEY,
         F.lit(gap_seconds),
-        [second.alias("entry"), second.alias("exit")],
+        [F.min(F.struct("time", along.isNull().alias("missing"), along)).alias("entry"), F.max(F.struct("time", along)).alias("exit")],
         [F.min("entry").alias("entry"), F.max("exit").alias("exit")],
     )
-    upward = F.col("dir") == 0
     return found.select(
-        *TRIP_KEY,
-        "time1",
-        "time2",
-        F.when(upward, F.col("entry.low")).otherwise(F.col("entry.high")).alias("from_seg"),
-        F.when(upward, F.col("exit.high")).otherwise(F.col("exit.low")).alias("to_seg"),
+        *TRIP_KEY, "time1", "time2", _along(F.col("entry.along")).alias("from_seg"), _along(F.col("exit.along")).alias("to_seg")
     )
 
 
+def _along(seg: Column) -> Column:
+    """A number that grows along the way in every direction; applied to that number, the segment again."""
+    return F.when(F.col("dir") == 0, seg).otherwise(F.bitwise_not(seg))
+
+
 def origin_destination_journeys(reports: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """Journeys, distinct vehicles and mean duration per highway, direction, entry and exit segment.
 

@@ -52,3 +52,22 @@ def norm(rows, digits=9):
     for r in rows:
         out.append(tuple(round(x, digits) if isinstance(x, float) and math.isfinite(x) else x for x in r))
     return sorted(out, key=repr)
+
+
+def shuffled_rows(df):
+    """Runs ``df`` and returns how many rows its tasks wrote to each of its shuffles."""
+    df.collect()
+    found, nodes = [], [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        name = node.nodeName()
+        if name == "Exchange":
+            found.append(node.metrics().get("shuffleRecordsWritten").get().value())
+        if name == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            nodes.append(node.plan())
+        else:
+            children = node.children()
+            nodes += [children.apply(i) for i in range(children.size())]
+    return found
