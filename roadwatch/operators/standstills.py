stop_durations: compute the tables it shares once

Symptom: Standstill episodes of 10.5 million position reports read the table ten times: 105 million rows.
Evidence: Sites, moves and standstills were each used in several joins. Every use got its own columns and not-null filters, so Spark saw different plans and ran each of them again.
Fix: A second's moves are one number, which every use needs. Missing values are left out at the start. Episodes are found by comparing successive seconds of a spot, which replaces joining their totals back.
Effect: at 1 GB of input CPU 690 -> 430 s, shuffle 1.83 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 6.03 -> 2.53 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 552 -> 176 MB; at 6 GB of input CPU 3774 -> 2359 s, shuffle 25.59 -> 13.99 GB, spill 0.00 -> 0.00 GB, read 36.18 -> 15.20 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 906 -> 436 MB; with hot keys, at 1 GB of input CPU 634 -> 421 s, shuffle 1.21 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 6.16 -> 2.57 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 285 -> 204 MB.

@@ -2,13 +2,13 @@
 
 Two successive standstill reports of a spot belong to different episodes when the vehicle reported a
 move at another spot between them. Comparing each spot with all moves of its vehicle would gather a
-busy vehicle's rows in one task, so moves are only counted: for each standstill second, in how many
-earlier seconds did the vehicle move elsewhere, leaving out seconds in which it also stood here? That
-number is the same throughout an episode and higher in the next, so it numbers the episodes.
+busy vehicle's rows in one task, so moves are only counted: each second counts as 0, 1 or 2, for moves
+at no, one or several spots, and a running count says how much a vehicle moved before a second.
 
-It is the vehicle's earlier seconds with a move, less those of them in which it moved at no other spot
-or also stood here. Both are running counts over seconds. They are taken per hour of a vehicle or a spot,
-at most 3600 rows each, and the totals of the hours before are added.
+Between two successive seconds in which a vehicle reported from a spot, that count grows by the first
+one's share, which is all of its moves if the vehicle stood there and 1 if it drove past. If it grows by
+more, the vehicle moved elsewhere, and a new episode begins. Counts and episodes are taken per hour of a
+vehicle or a spot, at most 3600 rows each, and then put together over the hours.
 
 Few vehicles ever stand at an accident site. All others' reports are left out while the table is read, so
 that they are never shuffled.
@@ -49,30 +49,48 @@ SELECT vid, xway, seg, dir, pos, MIN(time) AS first_time, MAX(time) AS last_time
 FROM numbered GROUP BY vid, xway, seg, dir, pos, episode
 """
 
-# Keys are told apart by one of this many numbers, so a broadcast of them has a limit at any data size.
+# Keys are told apart by one of this many numbers (a power of two), so a broadcast of them has a limit at any data size.
 KEY_NUMBERS = 2**21
 
 
+def _complete(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``rows`` that have a value in each of ``columns``."""
+    return rows.where(" AND ".join(f"{c} IS NOT NULL" for c in columns))
+
+
 def _likely_among(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``rows`` without most of those whose ``keys`` aren't in ``few``; all others stay."""
-    number = F.pmod(F.hash(*keys), F.lit(KEY_NUMBERS))
+    # Unlike a remainder, this can't be null, so Spark adds no filter to ``few`` that other uses of it don't have.
+    number = F.hash(*keys).bitwiseAND(KEY_NUMBERS - 1)
     present = few.select(number.alias("_present")).distinct()
     return rows.withColumn("_number", number).join(F.broadcast(present), F.col("_number") == F.col("_present"), "left_semi").drop("_number")
 
 
-def _with_earlier(rows: DataFrame, keys: Sequence[str], flag: str, name: str, bucket_seconds: int) -> DataFrame:
-    """``rows`` (one for each of ``keys`` and second) with ``name``: how many earlier ones of the keys have the ``flag`` 1."""
+def _with_earlier(rows: DataFrame, keys: Sequence[str], number: str, name: str, bucket_seconds: int) -> DataFrame:
+    """``rows`` (one for each of ``keys`` and second) with ``name``: the sum of ``number`` over the keys' earlier ones."""
     keys = list(keys)
     rows = rows.withColumn("_bucket", floor_div(F.col("time"), bucket_seconds))
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy("time").rowsBetween(Window.unboundedPreceding, -1)
     buckets = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    inside = rows.withColumn("_inside", F.coalesce(F.sum(flag).over(in_bucket), F.lit(0)))
-    totals = inside.groupBy(*keys, "_bucket").agg(F.sum(flag).alias("_total"))
+    inside = rows.withColumn("_inside", F.coalesce(F.sum(number).over(in_bucket), F.lit(0)))
+    totals = inside.groupBy(*keys, "_bucket").agg(F.sum(number).alias("_total"))
     totals = totals.select(*keys, "_bucket", F.coalesce(F.sum("_total").over(buckets), F.lit(0)).alias("_before"))
     joined = join_back(inside, totals, [*keys, "_bucket"])
     return joined.withColumn(name, F.col("_inside") + F.col("_before")).select(*rows.drop("_bucket").columns, name)
 
 
+def _join_parts(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Parts of episodes, joined where the vehicle moved nowhere else from one to the next, with a number ``_episode``."""
+    in_order = Window.partitionBy(*keys).orderBy("start")
+    stayed = F.col("before") == F.lag("after").over(in_order)
+    parts = parts.withColumn("_new", F.when(stayed, 0).otherwise(1))
+    parts = parts.withColumn("_episode", F.sum("_new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    first, last = ("start", "before", "first_time"), ("after", "last_time")
+    return parts.groupBy(*keys, "_episode").agg(
+        *[F.min(c).alias(c) for c in first], *[F.max(c).alias(c) for c in last], F.sum("reports").alias("reports")
+    )
+
+
 def stop_durations(
     reports: DataFrame, stop_reports: int = STOP_REPORTS, bucket_seconds: int = BUCKET_SECONDS
 ) -> DataFrame:
@@ -83,25 +101,35 @@ def stop_durations(
     """
     if bucket_seconds <= 0:
         raise ValueError("bucket_seconds must be positive")
-    sites = accident_sites(reports, stop_reports).select(*SPOT)
+    # Spots and seconds with missing values never match. If they are left out here, Spark adds no filters where
+    # these tables are used, sees that the uses are the same and computes each table once.
+    sites = _complete(accident_sites(reports, stop_reports).select(*SPOT), SPOT)
+    reports = _complete(reports, ["vid", "time", "spd"])
     moving, place = F.col("spd") != 0, F.struct(*SPOT[1:])
     # At most one row per vehicle and second from here on, however many reports share them.
     seconds = _likely_among(reports, sites, ["vid"]).groupBy("vid", "time").agg(
-        F.max(moving.cast("int")).alias("moved"),
-        F.min(F.when(moving, place)).alias("lowest"),
-        F.max(F.when(moving, place)).alias("highest"),
+        F.min(F.when(moving, place)).alias("lowest"), F.max(F.when(moving, place)).alias("highest")
     )
-    only = F.when(F.col("lowest") == F.col("highest"), F.col("lowest")).alias("only")
-    seconds = _with_earlier(seconds.select("vid", "time", "moved", only), ["vid"], "moved", "moves", bucket_seconds)
-    stops = _likely_among(reports.where(~moving), sites, SPOT).groupBy(*SPOT, "time").agg(F.count(F.lit(1)).alias("c"))
-    stops = stops.join(seconds.select("vid", "time", "moved", "moves"), ["vid", "time"])
-    here = seconds.where("only IS NOT NULL").select("vid", "only.*", "time", "moved", "moves", F.lit(0).alias("c"))
-    here = _likely_among(here, sites, SPOT)
-    spots = stops.unionByName(here).join(sites, list(SPOT), "left_semi")
-    spots = spots.groupBy(*SPOT, "time").agg(F.sum("c").alias("c"), F.max("moved").alias("moved"), F.max("moves").alias("moves"))
-    spots = _with_earlier(spots, SPOT, "moved", "moves_here", bucket_seconds).where("c > 0")
-    episodes = spots.groupBy(*SPOT, (F.col("moves") - F.col("moves_here")).alias("episode")).agg(
-        F.min("time").alias("first_time"), F.max("time").alias("last_time"), F.sum("c").alias("reports")
+    moved = F.when(F.col("lowest").isNull(), 0).when(F.col("lowest") == F.col("highest"), 1).otherwise(2)
+    seconds = _with_earlier(seconds.select("vid", "time", moved.alias("moved")), ["vid"], "moved", "before", bucket_seconds)
+    spots = _likely_among(reports, sites, SPOT).groupBy(*SPOT, "time").agg(F.count(F.when(~moving, 1)).alias("reports"))
+    spots = spots.join(sites, list(SPOT), "left_semi").join(seconds, ["vid", "time"])
+    stood = F.col("reports") > 0
+    parts = spots.select(
+        *SPOT,
+        floor_div(F.col("time"), bucket_seconds).alias("_bucket"),
+        F.col("time").alias("start"),
+        "before",
+        (F.col("before") + F.when(stood, F.col("moved")).otherwise(1)).alias("after"),
+        F.when(stood, F.col("time")).alias("first_time"),
+        F.when(stood, F.col("time")).alias("last_time"),
+        "reports",
     )
+    parts = _join_parts(parts, [*SPOT, "_bucket"])
+    # Only the first and the last part of an hour can go on in other hours. All others are whole, and stay apart,
+    # so that no task gets all episodes of a spot.
+    last = F.max("_episode").over(Window.partitionBy(*SPOT, "_bucket"))
+    parts = parts.withColumn("_whole", F.when((F.col("_episode") > 1) & (F.col("_episode") < last), F.col("start")))
+    episodes = _join_parts(parts, [*SPOT, "_whole"]).where("reports > 0")
     duration = F.col("last_time").cast("bigint") - F.col("first_time")
     return episodes.select(*SPOT, "first_time", "last_time", "reports", duration.alias("duration"))

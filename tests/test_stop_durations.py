@@ -56,6 +56,16 @@ def test_a_shared_id_that_drives_everywhere(spark):
     assert norm(stop_durations(reports_df(spark, rows)).collect()) == plain_episodes(rows)
 
 
+def test_missing_values(spark):
+    def stop(time, xway=0):
+        return (time, 1, 0, xway, 1, 0, 2, 30)
+
+    rows = [stop(t) for t in (10, 20, 30, 40, None)] + [stop(t, None) for t in (10, 20, 30, 40)]
+    rows += [(25, 1, 9, None, 1, 0, 2, 31), (15, 1, None, 3, 1, 0, 2, 31), (None, 1, 9, 3, 1, 0, 2, 31), (35, None, 9, 3, 1, 0, 2, 31)]
+    reports = spark.createDataFrame(rows, "time int, vid int, spd int, xway int, lane int, dir int, seg int, pos int")
+    assert norm(stop_durations(reports).collect()) == [(1, 0, 2, 0, 30, 10, 20, 2, 10), (1, 0, 2, 0, 30, 30, 40, 2, 10)]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
 def test_given_tables_equal_sql_and_sites(spark, data_dir, folder):
     path = f"{data_dir}/{folder}/position_reports.parquet"
@@ -78,3 +88,10 @@ def test_reports_of_other_vehicles_are_never_shuffled(spark, data_dir):
     scans = plan.split("FileScan parquet")
     whole = [above for above, scan in zip(scans, scans[1:]) if "EqualTo(spd,0)" not in scan.split("\n")[0]]
     assert whole and all("LeftSemi" in above[above.rindex("Exchange hashpartitioning") :] for above in whole)
+
+
+def test_reports_are_read_once_for_sites_once_for_moves_and_once_for_spots(spark, data_dir):
+    found = stop_durations(spark.read.parquet(f"{data_dir}/sf0.001/position_reports.parquet"))
+    found.collect()
+    final = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 3
