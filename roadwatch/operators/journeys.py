shared_vehicle_ids: shuffle two events for most journeys, not three

Symptom: Finding shared ids in 10.5 million position reports (87 MB) shuffled 303 MB until reports were merged per stretch of time, and 41 MB since.
Evidence: Of what was left, the largest step by rows after the merging was 592,000 events for 197,000 journeys, all events of an id in one task.
Fix: A journey that adds all of its time to the use of its highway begins both in one event.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 790 -> 286 s, shuffle 3.39 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 22 -> 5 s, peak JVM execution memory of a task 570 -> 153 MB; at 6 GB of input CPU 3051 -> 748 s, shuffle 21.18 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.36 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 671 -> 638 MB; with hot keys, at 1 GB of input CPU 689 -> 266 s, shuffle 2.98 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 537 -> 153 MB.

@@ -123,9 +123,11 @@ def shared_vehicle_ids(reports: DataFrame, gap_seconds: int = GAP_SECONDS) -> Da
     def event(time, change, end):
         return F.struct(time.alias("time"), F.lit(change).alias("change"), end.cast("bigint").alias("end"))
 
-    journey = event(F.col("time1"), 0, F.col("time2"))
-    used = F.array(journey, event(begin, 1, F.lit(None)), event(F.col("time2") + 1, -1, F.lit(None)))
-    events = spans.select("vid", F.explode(F.when(begin <= F.col("time2"), used).otherwise(F.array(journey))).alias("event"))
+    # Where a journey adds all of its time, it needs no event of its own beside the begin of that time.
+    journey, use = event(F.col("time1"), 0, F.col("time2")), event(begin, 1, F.lit(None))
+    both, over = event(F.col("time1"), 1, F.col("time2")), event(F.col("time2") + 1, -1, F.lit(None))
+    found = F.when(begin == F.col("time1"), F.array(both, over)).when(begin <= F.col("time2"), F.array(journey, use, over))
+    events = spans.select("vid", F.explode(found.otherwise(F.array(journey))).alias("event"))
     events = events.select("vid", "event.*")
     so_far = Window.partitionBy("vid").orderBy("time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     from_here = Window.partitionBy("vid").orderBy(F.desc("time")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
